@@ -245,3 +245,34 @@ def members(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
         nodes.append(cur)
         mems.append(leaf)
     return np.concatenate(nodes), np.concatenate(mems)
+
+
+def first_merge(points: np.ndarray):
+    """The greedy tree's first merge without building the rest: ``(left, right, cost)``.
+
+    It is the closest pair of points (cost is half the squared distance),
+    ties to the smaller left, then right, id.  Computed in row blocks so
+    memory stays at ``block * n``.  Returns ``None`` for fewer than two points.
+    """
+    x = np.ascontiguousarray(points, dtype=np.float64)
+    n = x.shape[0]
+    if n < 2:
+        return None
+    scale = float(np.max(np.abs(x))) ** 2 if x.size else 0.0
+    block = max(1, min(n, 4_000_000 // max(n, 1)))
+    best = None
+    for start in range(0, n, block):
+        stop = min(n, start + block)
+        sq = np.zeros((stop - start, n))
+        for j in range(x.shape[1]):
+            diff = x[start:stop, j, None] - x[None, :, j]
+            sq += diff * diff
+        cost = 0.5 * sq
+        # Only pairs with right > left.
+        cost[np.arange(stop - start)[:, None] >= (np.arange(n)[None, :] - start)] = np.inf
+        low = cost.min()
+        if best is None or low < best[2] - _tolerance(best[2], scale):
+            tie = cost <= low + _tolerance(low, scale)
+            r, c = np.nonzero(tie)
+            best = (int(start + r[0]), int(c[0]), float(low))
+    return best

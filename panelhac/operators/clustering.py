@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from .agglomerate import agglomerate, cut_roots, leaf_labels, members, node_sizes
 
 DEFAULT_MAX_GROUP_POINTS = 50_000
@@ -72,6 +73,7 @@ def _partitions(df: DataFrame) -> int:
 
 
 def _grouped(df: DataFrame, group_cols, needed, fn, schema: T.StructType) -> DataFrame:
+    ship_package(df.sparkSession)
     slim = df.select(*needed)
     return slim.repartition(_partitions(df), *group_cols).groupBy(*group_cols).applyInPandas(fn, schema)
 
