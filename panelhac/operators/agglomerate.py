@@ -59,6 +59,19 @@ def agglomerate(points: np.ndarray) -> Tree:
     x = np.ascontiguousarray(points, dtype=np.float64)
     if x.ndim != 2:
         raise ValueError("points must be a 2-D array")
+    return agglomerate_weighted(x)
+
+
+def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, errors: np.ndarray | None = None,
+                         keys: np.ndarray | None = None) -> Tree:
+    """Greedy tree over starting clusters given by centroid, size and squared error.
+
+    Starting cluster ``i`` has id ``i`` (or ``keys[i]`` for tie-breaking when
+    given); the returned merge table uses ids ``0 .. n-1`` for the starting
+    clusters and ``n + s`` for step ``s``.  With unit sizes and zero errors this
+    is the tree of the points themselves.
+    """
+    x = np.ascontiguousarray(points, dtype=np.float64)
     n, d = x.shape
     steps = max(n - 1, 0)
     left = np.empty(steps, dtype=np.int64)
@@ -74,9 +87,17 @@ def agglomerate(points: np.ndarray) -> Tree:
     # Active clusters live in compact slots [0, cnt); pos maps node id -> slot.
     # Centroids are stored one row per feature so each feature is contiguous.
     ids = np.arange(n, dtype=np.int64)
-    size = np.ones(n, dtype=np.float64)
+    size = np.ones(n, dtype=np.float64) if sizes is None else np.array(sizes, dtype=np.float64)
     cen = np.array(x.T, dtype=np.float64, order="C", copy=True)
-    sse = np.zeros(n, dtype=np.float64)
+    sse = np.zeros(n, dtype=np.float64) if errors is None else np.array(errors, dtype=np.float64)
+    # Tie-break rank of every node id: starting clusters by key, new nodes after all of them.
+    if keys is None:
+        rank = None
+    else:
+        order = np.argsort(np.asarray(keys), kind="stable")
+        rank = np.empty(2 * n - 1, dtype=np.int64)
+        rank[order] = np.arange(n)
+        rank[n:] = np.arange(n, 2 * n - 1)
     best = np.full(n, np.inf)
     partner = np.full(n, -1, dtype=np.int64)
     pos = np.full(2 * n - 1, -1, dtype=np.int64)
@@ -106,12 +127,14 @@ def agglomerate(points: np.ndarray) -> Tree:
         """Cheapest partner of ``slot`` given its costs ``c`` to slots [0, cnt)."""
         c[slot] = np.inf
         low = c.min()
-        tie = c <= low + _tolerance(low, scale)
-        # Equal costs: the smallest partner id gives the smallest (left, right) key.
-        return low, ids[:cnt][tie].min()
+        cand = ids[:cnt][c <= low + _tolerance(low, scale)]
+        # Equal costs: the smallest partner id (or key rank) gives the smallest (left, right) key.
+        if rank is None:
+            return low, cand.min()
+        return low, cand[np.argmin(rank[cand])]
 
     for i in range(n):
-        best[i], partner[i] = nearest(i, costs(1.0, cen[:, i], 0.0))
+        best[i], partner[i] = nearest(i, costs(size[i], cen[:, i], sse[i]))
 
     def remove(slot: int) -> None:
         nonlocal cnt
@@ -134,11 +157,21 @@ def agglomerate(points: np.ndarray) -> Tree:
             pick = cand[0]
             a, b = sorted((int(ids[pick]), int(partner[pick])))
         else:
-            lo = np.minimum(ids[cand], partner[cand])
-            hi = np.maximum(ids[cand], partner[cand])
-            first = np.lexsort((hi, lo))[0]
-            pick = cand[first]
-            a, b = int(lo[first]), int(hi[first])
+            p, q = ids[cand], partner[cand]
+            if rank is not None:
+                rp, rq = rank[p], rank[q]
+                swap = rp > rq
+                lo_r, hi_r = np.where(swap, rq, rp), np.where(swap, rp, rq)
+                first = np.lexsort((hi_r, lo_r))[0]
+                pick = cand[first]
+                a, b = (int(q[first]), int(p[first])) if swap[first] else (int(p[first]), int(q[first]))
+                a, b = sorted((a, b))
+            else:
+                lo = np.minimum(p, q)
+                hi = np.maximum(p, q)
+                first = np.lexsort((hi, lo))[0]
+                pick = cand[first]
+                a, b = int(lo[first]), int(hi[first])
         cost = float(best[pick])
         sa, sb = pos[a], pos[b]
         k = n + s

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from ..session import ship_package
 from .agglomerate import agglomerate, cut_roots, leaf_labels, members, node_sizes
 
-DEFAULT_MAX_GROUP_POINTS = 50_000
+DEFAULT_MAX_GROUP_POINTS = 20_000
 
 MERGE_FIELDS = [
     T.StructField("node_id", T.LongType(), False),
@@ -126,6 +126,7 @@ def cluster_groups(
             big = cluster_large_groups(
                 large, group_cols, order_cols, features, vector_col=vector_col,
                 label_col=label_col, leaf_cut=leaf_cut, keep_cols=keep, row_id_col=row_id_col,
+                max_points=max_group_points,
             )
             rest = cluster_groups(
                 small, group_cols, order_cols, features, vector_col=vector_col, label_col=label_col,
@@ -165,7 +166,8 @@ def dendrogram(
 
         small, large = split_by_size(df, group_cols, max_group_points)
         if large is not None:
-            big = dendrogram_large_groups(large, group_cols, order_cols, features, vector_col=vector_col)
+            big = dendrogram_large_groups(large, group_cols, order_cols, features, vector_col=vector_col,
+                                          max_points=max_group_points)
             rest = dendrogram(small, group_cols, order_cols, features, vector_col=vector_col, max_group_points=None)
             return rest.unionByName(big)
 

@@ -1,12 +1,53 @@
-"""Clustering of groups too large for one task: mutual-nearest-neighbour rounds.
+"""Clustering of groups too large for one task: rounds of distributed merges.
 
-(Round-based strategy; see ``cluster_large_groups``.)
+A group with millions of points cannot be loaded into one task.  The tree is
+built instead as a sequence of Spark jobs that each touch only nearby
+clusters, and only the last few thousand clusters of a group are finished by
+the in-task kernel.
+
+1. **Leaf ids** come from ``positions`` (a distributed sort), not a window.
+2. **Identical points** merge first, at cost zero.  The greedy order of those
+   merges has a closed form: level by level, within each level by left id,
+   pairing a location's items two by two and an odd last item with that
+   location's first new node.  Each level is a few distributed joins and
+   sorts, so a location holding a third of all rows is still spread out.
+3. **Mutual nearest neighbours.**  The linkage is reducible (adding points
+   never lowers the squared error), so a pair of clusters that are each
+   other's cheapest partner is merged by the greedy algorithm too.  Each
+   round finds every cluster's cheapest partner with a grid-blocked join:
+   clusters are bucketed into square cells on (at most) their first two
+   coordinates and only the 3 x 3 block around a cluster is searched.  A
+   partner outside that block is at least ``h`` away, so it costs at least
+   ``sse + h^2 * n / (n + 1)``; a cluster whose best candidate is cheaper than
+   that bound is certified, the others search again on a grid twice as
+   coarse.  All mutual pairs merge at once, the round's clusters are
+   checkpointed, and the next round starts.
+4. **Hand-off.**  Once a group has at most ``max_points`` clusters, the kernel
+   finishes it inside one task, starting from the weighted clusters.
+5. **Renumbering.**  Greedy merge costs never decrease, so the positive-cost
+   merges take ids in cost order after the zero-cost ones (a distributed sort).
+6. **Labels** are found by pointer jumping from every node to the cut node
+   above it, in ``log(depth)`` joins.
+
+The result equals the one-task kernel whenever positive merge costs are
+distinct; exact ties between positive costs are broken deterministically by
+cluster keys rather than by the sequential ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import checkpoint_dir, ship_package
+from .ordering import positions
+
+# Keys of clusters created by rounds: (round + 1) * KEY_STEP + smallest leaf id.
+# Keys below KEY_STEP are final node ids (leaves and zero-cost merges).
+KEY_STEP = 1 << 41
+GRID_DIMS = 2
+MAX_ESCALATIONS = 64
 
 
 def split_by_size(df: DataFrame, group_cols, max_points: int):
@@ -23,9 +64,355 @@ def split_by_size(df: DataFrame, group_cols, max_points: int):
     return df.join(keys, list(group_cols), "left_anti"), df.join(keys, list(group_cols), "left_semi")
 
 
-def cluster_large_groups(*args, **kwargs):
-    raise NotImplementedError("round-based clustering of large groups")
+def _vector(features, vector_col) -> Column:
+    if vector_col is not None:
+        return F.col(vector_col).cast("array<double>")
+    return F.array(*[F.col(f).cast("double") for f in features])
+
+
+def _merge_cost(na, ca, ea, nb, cb, eb) -> Column:
+    """Total squared error of the union of two clusters, as a column expression."""
+    sq = F.aggregate(F.zip_with(ca, cb, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, v: acc + v)
+    return (ea + eb) + (na * nb / (na + nb)) * sq
+
+
+def _merged_centroid(na, ca, nb, cb) -> Column:
+    return F.zip_with(ca, cb, lambda u, v: u + (v - u) * (nb / (na + nb)))
+
+
+def _save(df: DataFrame) -> DataFrame:
+    """Cut the lineage of one round: write it to the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+# ---------------------------------------------------------------------------
+# Zero-cost merges of identical points
+
+
+def _collapse_identical(leaves: DataFrame, G: list[str], n_by_group: DataFrame):
+    """Merge identical points in the greedy order.
+
+    ``leaves`` has ``G, id, x``.  Returns ``(merges, clusters, zero_counts)``:
+    merge rows ``G, node_id, left_id, right_id, size, cost`` (cost 0), the
+    clusters left at each location ``G, key, min_leaf, size, x, sse``, and the
+    number of zero-cost merges per group.
+    """
+    items = leaves.select(*G, "x", F.col("id"), F.col("id").alias("min_leaf"), F.lit(1).cast("bigint").alias("size"))
+    done = []
+    merges = []
+    made = n_by_group.select(*G, F.col("_n").alias("_base"))  # next free id per group
+    while True:
+        counted = items.join(items.groupBy(*G, "x").agg(F.count(F.lit(1)).alias("_c")), [*G, "x"])
+        done.append(counted.where(F.col("_c") == 1).drop("_c"))
+        multi = counted.where(F.col("_c") > 1)
+        multi = _save(positions(multi, ["id"], [*G, "x"], name="_r"))
+        if multi.isEmpty():
+            break
+        nxt = multi.select(*G, "x", (F.col("_r") - 1).alias("_r"), F.col("id").alias("_right"),
+                           F.col("min_leaf").alias("_rmin"), F.col("size").alias("_rsize"))
+        pairs = (
+            multi.where(F.col("_r") % 2 == 0)
+            .join(nxt, [*G, "x", "_r"])
+            .select(*G, "x", "_r", F.col("id").alias("left_id"), F.col("_right").alias("right_id"),
+                    F.least("min_leaf", "_rmin").alias("min_leaf"), (F.col("size") + F.col("_rsize")).alias("size"),
+                    F.lit(False).alias("_odd"))
+        )
+        odd = (
+            multi.where((F.col("_c") % 2 == 1) & (F.col("_r") == F.col("_c") - 1))
+            .select(*G, "x", "_r", F.col("id").alias("left_id"), F.lit(None).cast("bigint").alias("right_id"),
+                    "min_leaf", "size", F.lit(True).alias("_odd"))
+        )
+        level = _save(positions(pairs.unionByName(odd), ["left_id"], G, name="_rank"))
+        level = level.join(F.broadcast(made), G).withColumn("node_id", F.col("_base") + F.col("_rank"))
+        first = level.where(F.col("_r") == 0).select(
+            *G, "x", F.col("node_id").alias("_first"), F.col("min_leaf").alias("_fmin"), F.col("size").alias("_fsize")
+        )
+        level = level.join(first, [*G, "x"], "left")
+        level = _save(
+            level.select(
+                *G, "x", "_r", "_odd", "node_id", "left_id",
+                F.when(F.col("_odd"), F.col("_first")).otherwise(F.col("right_id")).alias("right_id"),
+                F.when(F.col("_odd"), F.least("min_leaf", "_fmin")).otherwise(F.col("min_leaf")).alias("min_leaf"),
+                F.when(F.col("_odd"), F.col("size") + F.col("_fsize")).otherwise(F.col("size")).alias("size"),
+            )
+        )
+        merges.append(level.select(*G, "node_id", "left_id", "right_id", "size", F.lit(0.0).alias("cost")))
+        # Items of the next level: this level's nodes, except a first node taken by an odd item.
+        odd_locs = level.where(F.col("_odd")).select(*G, "x")
+        consumed = level.where(F.col("_r") == 0).join(odd_locs, [*G, "x"], "left_semi").select(*G, "node_id")
+        items = level.join(consumed, [*G, "node_id"], "left_anti").select(
+            *G, "x", F.col("node_id").alias("id"), "min_leaf", "size"
+        )
+        made = made.join(level.groupBy(*G).agg(F.count(F.lit(1)).alias("_k")), G, "left").select(
+            *G, (F.col("_base") + F.coalesce(F.col("_k"), F.lit(0))).alias("_base")
+        )
+        made = _save(made)
+    clusters = done[0]
+    for d in done[1:]:
+        clusters = clusters.unionByName(d)
+    clusters = clusters.select(*G, F.col("id").alias("key"), "min_leaf", "size", "x", F.lit(0.0).alias("sse"))
+    zero = n_by_group.join(made, G).select(*G, (F.col("_base") - F.col("_n")).alias("_zero"))
+    schema = T.StructType([leaves.schema[g] for g in G] + [
+        T.StructField("node_id", T.LongType()), T.StructField("left_id", T.LongType()),
+        T.StructField("right_id", T.LongType()), T.StructField("size", T.LongType()),
+        T.StructField("cost", T.DoubleType())])
+    table = leaves.sparkSession.createDataFrame([], schema)
+    for m in merges:
+        table = table.unionByName(m.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    return table, clusters, zero
+
+
+# ---------------------------------------------------------------------------
+# Mutual-nearest-neighbour rounds
+
+
+def _cells(df: DataFrame, h: Column, dims: int) -> list[Column]:
+    return [F.floor(F.element_at("x", i + 1) / h).cast("bigint").alias(f"_g{i}") for i in range(dims)]
+
+
+def _nearest(active: DataFrame, G: list[str], dims: int, cell0: DataFrame) -> DataFrame:
+    """Cheapest partner of every active cluster: ``G, key, partner, cost``.
+
+    ``cell0`` gives each group's finest cell side ``_h`` and its extent ``_span``.
+    """
+    found = None
+    pending = active
+    h_scale = 1.0
+    for _ in range(MAX_ESCALATIONS):
+        h = F.col("_h") * F.lit(h_scale)
+        targets = active.join(F.broadcast(cell0), G).select(
+            *G, F.col("key").alias("_tk"), F.col("size").alias("_tn"), F.col("x").alias("_tx"),
+            F.col("sse").alias("_te"), *_cells(active, h, dims)
+        )
+        offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+        queries = pending.join(F.broadcast(cell0), G).select(
+            *G, "key", "size", "x", "sse", h.alias("_hh"), (h >= F.col("_span")).alias("_all"),
+            *_cells(pending, h, dims)
+        )
+        for i in range(dims):
+            queries = queries.withColumn(f"_g{i}", F.explode(F.transform(offsets, lambda o, i=i: F.col(f"_g{i}") + o)))
+        cand = queries.join(targets, [*G, *[f"_g{i}" for i in range(dims)]]).where(F.col("key") != F.col("_tk"))
+        cand = cand.select(
+            *G, "key", "size", "sse", "_hh", "_all", F.col("_tk").alias("partner"),
+            _merge_cost(F.col("size").cast("double"), F.col("x"), F.col("sse"),
+                        F.col("_tn").cast("double"), F.col("_tx"), F.col("_te")).alias("cost"),
+        )
+        best = cand.groupBy(*G, "key").agg(
+            F.min(F.struct("cost", "partner")).alias("_b"), F.first("size").alias("size"),
+            F.first("sse").alias("sse"), F.first("_hh").alias("_hh"), F.first("_all").alias("_all"),
+        )
+        bound = F.col("sse") + F.col("_hh") * F.col("_hh") * F.col("size") / (F.col("size") + F.lit(1.0))
+        best = _save(best.withColumn("_ok", F.col("_all") | (F.col("_b.cost") < bound)))
+        ok = best.where("_ok").select(*G, "key", F.col("_b.partner").alias("partner"), F.col("_b.cost").alias("cost"))
+        found = ok if found is None else found.unionByName(ok)
+        pending = pending.join(best.where("_ok").select(*G, "key"), [*G, "key"], "left_anti")
+        pending = _save(pending)
+        if pending.isEmpty():
+            return found
+        h_scale *= 2.0
+    raise RuntimeError("nearest-neighbour search did not converge")
+
+
+def _round(active: DataFrame, G: list[str], dims: int, cell0: DataFrame, rnd: int):
+    """One round: merge all mutual nearest pairs.  Returns ``(active, merges)``."""
+    nn = _save(_nearest(active, G, dims, cell0))
+    other = nn.select(*G, F.col("key").alias("partner"), F.col("partner").alias("_back"))
+    mutual = nn.join(other, [*G, "partner"]).where((F.col("_back") == F.col("key")) & (F.col("key") < F.col("partner")))
+    a = active.select(*G, "key", F.col("min_leaf").alias("_am"), F.col("size").alias("_an"), F.col("x").alias("_ax"),
+                      F.col("sse").alias("_ae"))
+    b = active.select(*G, F.col("key").alias("partner"), F.col("min_leaf").alias("_bm"), F.col("size").alias("_bn"),
+                      F.col("x").alias("_bx"), F.col("sse").alias("_be"))
+    pairs = mutual.select(*G, "key", "partner", "cost").join(a, [*G, "key"]).join(b, [*G, "partner"])
+    na, nb = F.col("_an").cast("double"), F.col("_bn").cast("double")
+    new = pairs.select(
+        *G,
+        (F.lit(rnd + 1) * F.lit(KEY_STEP) + F.least("_am", "_bm")).alias("key"),
+        F.least("_am", "_bm").alias("min_leaf"),
+        (F.col("_an") + F.col("_bn")).alias("size"),
+        _merged_centroid(na, F.col("_ax"), nb, F.col("_bx")).alias("x"),
+        F.col("cost").alias("sse"),
+        F.col("key").alias("left_key"), F.col("partner").alias("right_key"),
+    )
+    new = _save(new)
+    gone = new.select(*G, F.col("left_key").alias("key")).unionByName(new.select(*G, F.col("right_key").alias("key")))
+    rest = active.join(gone, [*G, "key"], "left_anti")
+    merges = new.select(*G, "key", "left_key", "right_key", "size", F.col("sse").alias("cost"))
+    return _save(rest.unionByName(new.select(*rest.columns))), merges
+
+
+def _finish(active: DataFrame, G: list[str], rnd: int) -> DataFrame:
+    """Finish every group's remaining clusters with the in-task kernel."""
+    import numpy as np
+    import pandas as pd
+
+    from .agglomerate import agglomerate_weighted
+
+    ship_package(active.sparkSession)
+    schema = T.StructType([active.schema[g] for g in G] + [
+        T.StructField("key", T.LongType()), T.StructField("left_key", T.LongType()),
+        T.StructField("right_key", T.LongType()), T.StructField("size", T.LongType()),
+        T.StructField("cost", T.DoubleType())])
+    base = (rnd + 1) * KEY_STEP
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("key", ignore_index=True)
+        x = np.asarray([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
+        tree = agglomerate_weighted(x, pdf["size"].to_numpy(np.float64), pdf["sse"].to_numpy(np.float64),
+                                    keys=pdf["key"].to_numpy())
+        n = len(pdf)
+        keys = np.empty(2 * n - 1, dtype=np.int64)
+        mins = np.empty(2 * n - 1, dtype=np.int64)
+        keys[:n] = pdf["key"].to_numpy(np.int64)
+        mins[:n] = pdf["min_leaf"].to_numpy(np.int64)
+        for s in range(n - 1):
+            mins[n + s] = min(mins[tree.left[s]], mins[tree.right[s]])
+            keys[n + s] = base + s * KEY_STEP + mins[n + s]
+        out = pd.DataFrame({"key": keys[n:], "left_key": keys[tree.left], "right_key": keys[tree.right],
+                            "size": tree.size, "cost": tree.cost})
+        for g in reversed(G):
+            out.insert(0, g, pdf[g].iloc[0])
+        return out
+
+    parts = int(active.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return active.repartition(parts, *G).groupBy(*G).applyInPandas(finish, schema)
+
+
+# ---------------------------------------------------------------------------
+# Public entry points
+
+
+def _tree(large: DataFrame, G: list[str], order_cols, features, vector_col, max_points: int):
+    """Leaf table and final merge table of every large group."""
+    pts = large.withColumn("x", _vector(features, vector_col))
+    pts = _save(positions(pts, list(order_cols), G, name="_leaf"))
+    n_by_group = _save(pts.groupBy(*G).agg(F.count(F.lit(1)).alias("_n")))
+    leaves = pts.select(*G, F.col("_leaf").alias("id"), "x")
+    zero, active, zero_counts = _collapse_identical(leaves, G, n_by_group)
+    active = _save(active)
+
+    dims = min(GRID_DIMS, len(features) if vector_col is None else GRID_DIMS)
+    stats = active.groupBy(*G).agg(
+        F.count(F.lit(1)).alias("_m"),
+        *[F.min(F.element_at("x", i + 1)).alias(f"_lo{i}") for i in range(dims)],
+        *[F.max(F.element_at("x", i + 1)).alias(f"_hi{i}") for i in range(dims)],
+    )
+    span = F.greatest(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(dims)], F.lit(1e-300))
+    area = F.lit(1.0)
+    for i in range(dims):
+        area = area * F.greatest(F.col(f"_hi{i}") - F.col(f"_lo{i}"), span * 1e-6)
+    # Finest grid: about two clusters per occupied cell on a uniform spread.
+    cell0 = _save(stats.select(*G, F.pow(area * 2.0 / F.col("_m"), 1.0 / dims).alias("_h"), (span * 2.0).alias("_span")))
+
+    merges = []
+    rnd = 0
+    while True:
+        sizes = active.groupBy(*G).agg(F.count(F.lit(1)).alias("_m"))
+        big = sizes.where(F.col("_m") > max_points).select(*G)
+        if big.isEmpty():
+            break
+        working = active.join(F.broadcast(big), G, "left_semi")
+        resting = active.join(F.broadcast(big), G, "left_anti")
+        working, made = _round(working, G, dims, cell0, rnd)
+        merges.append(made)
+        active = _save(resting.unionByName(working))
+        rnd += 1
+    merges.append(_finish(active, G, rnd))
+    positive = merges[0]
+    for m in merges[1:]:
+        positive = positive.unionByName(m)
+
+    # Positive-cost merges take ids in cost order after the zero-cost ones.
+    first_id = n_by_group.join(zero_counts, G).select(*G, (F.col("_n") + F.col("_zero")).alias("_first"), "_n")
+    ranked = _save(positions(positive, ["cost", "key"], G, name="_rank"))
+    ranked = ranked.join(F.broadcast(first_id), G).withColumn("node_id", F.col("_first") + F.col("_rank"))
+    ids = ranked.select(*G, "key", F.col("node_id").alias("_id"))
+
+    def final(col: str) -> Column:
+        return F.when(F.col(col) < F.lit(KEY_STEP), F.col(col)).otherwise(F.col(f"{col}_id"))
+
+    lk = ids.select(*G, F.col("key").alias("left_key"), F.col("_id").alias("left_key_id"))
+    rk = ids.select(*G, F.col("key").alias("right_key"), F.col("_id").alias("right_key_id"))
+    renamed = ranked.join(lk, [*G, "left_key"], "left").join(rk, [*G, "right_key"], "left")
+    positive_rows = renamed.select(
+        *G, "node_id", F.least(final("left_key"), final("right_key")).alias("left_id"),
+        F.greatest(final("left_key"), final("right_key")).alias("right_id"),
+        F.col("size").cast("bigint").alias("size"), "cost",
+    )
+    table = _save(zero.unionByName(positive_rows))
+    return pts, table, n_by_group
+
+
+def dendrogram_large_groups(large: DataFrame, group_cols, order_cols, features, vector_col=None,
+                            max_points: int = 20_000) -> DataFrame:
+    """Merge table of every large group: group keys, ``node_id, left_id, right_id, size, cost``."""
+    _, table, _ = _tree(large, list(group_cols), order_cols, features, vector_col, max_points)
+    return table
+
+
+def _cut_labels(table: DataFrame, n_by_group: DataFrame, G: list[str], leaf_cut: str) -> DataFrame:
+    """Label of every cut root: ``G, node_id, label``."""
+    root = table.join(n_by_group, G).where(F.col("node_id") == 2 * F.col("_n") - 2).select(
+        *G, "_n", F.col("left_id").alias("_t"), F.col("right_id").alias("_other")
+    )
+    root = F.broadcast(root)
+    first = root.select(*G, F.col("_t").alias("node_id"), F.lit(0).alias("label"))
+    split_other = root.where((F.col("_t") < F.col("_n")) & F.lit(leaf_cut == "split")).select(
+        *G, F.col("_other").alias("node_id"), F.lit(1).alias("label")
+    )
+    parents = table.join(root, G).where(
+        (F.col("node_id") > F.col("_t")) & ~((F.col("_t") < F.col("_n")) & F.lit(leaf_cut == "split"))
+    )
+    kids = parents.select(
+        *G, "node_id", "_t",
+        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left_id").alias("child")),
+                          F.struct(F.lit(1).alias("side"), F.col("right_id").alias("child")))).alias("_k"),
+    ).where(F.col("_k.child") < F.col("_t"))
+    kids = kids.select(*G, F.col("node_id").alias("_parent"), F.col("_k.side").alias("_side"),
+                       F.col("_k.child").alias("node_id"))
+    ranked = positions(kids, ["_parent", "_side"], G, name="_pos")
+    rest = ranked.select(*G, "node_id", (F.col("_pos") + 1).cast("int").alias("label"))
+    # A one-point group has no merge rows: its only point is label 0.
+    single = n_by_group.where(F.col("_n") == 1).select(*G, F.lit(0).cast("bigint").alias("node_id"),
+                                                       F.lit(0).alias("label"))
+    return first.unionByName(split_other).unionByName(rest).unionByName(single)
+
+
+def _leaf_labels(table: DataFrame, roots: DataFrame, G: list[str]) -> DataFrame:
+    """Label of every node below a cut root, by pointer jumping: ``G, node_id, label``."""
+    edges = table.select(*G, F.col("left_id").alias("node_id"), F.col("node_id").alias("_up")).unionByName(
+        table.select(*G, F.col("right_id").alias("node_id"), F.col("node_id").alias("_up"))
+    )
+    tops = table.select(*G, "node_id").join(edges.select(*G, "node_id"), [*G, "node_id"], "left_anti")
+    nodes = edges.unionByName(tops.select(*G, "node_id", F.lit(None).cast("bigint").alias("_up")))
+    state = nodes.join(roots, [*G, "node_id"], "left").select(
+        *G, "node_id", F.when(F.col("label").isNull(), F.col("_up")).alias("_up"), "label"
+    )
+    state = _save(state)
+    while True:
+        open_ = state.where(F.col("label").isNull() & F.col("_up").isNotNull())
+        if open_.isEmpty():
+            return state.where(F.col("label").isNotNull()).select(*G, "node_id", "label")
+        hop = state.select(*G, F.col("node_id").alias("_up"), F.col("_up").alias("_up2"), F.col("label").alias("_l2"))
+        state = _save(
+            state.join(hop, [*G, "_up"], "left").select(
+                *G, "node_id",
+                F.when(F.col("label").isNull() & F.col("_l2").isNull(), F.col("_up2")).alias("_up"),
+                F.coalesce(F.col("label"), F.col("_l2")).alias("label"),
+            )
+        )
 
 
-def dendrogram_large_groups(*args, **kwargs):
-    raise NotImplementedError("round-based clustering of large groups")
+def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vector_col=None, label_col="label",
+                         leaf_cut="split", keep_cols=None, row_id_col=None, max_points: int = 20_000) -> DataFrame:
+    """Label every row of the large groups; same output as the one-task path."""
+    G = list(group_cols)
+    pts, table, n_by_group = _tree(large, G, order_cols, features, vector_col, max_points)
+    roots = _cut_labels(table, n_by_group, G, leaf_cut)
+    labels = _leaf_labels(table, roots, G).unionByName(roots).distinct()
+    out = pts.join(labels.withColumnRenamed("node_id", "_leaf"), [*G, "_leaf"])
+    keep = list(keep_cols) if keep_cols is not None else [c for c in large.columns]
+    cols = [*keep, F.col("label").cast("int").alias(label_col)]
+    if row_id_col:
+        cols.append(F.col("_leaf").alias(row_id_col))
+    return out.select(*cols)
