@@ -171,6 +171,11 @@ def _cells(df: DataFrame, h: Column, dims: int) -> list[Column]:
     return [F.floor(F.element_at("x", i + 1) / h).cast("bigint").alias(f"_g{i}") for i in range(dims)]
 
 
+def _shift(cell: str):
+    """One-argument lambda for ``transform``: the neighbouring cell index ``cell + offset``."""
+    return lambda o: F.col(cell) + o
+
+
 def _nearest(active: DataFrame, G: list[str], dims: int, cell0: DataFrame) -> DataFrame:
     """Cheapest partner of every active cluster: ``G, key, partner, cost``.
 
@@ -191,7 +196,7 @@ def _nearest(active: DataFrame, G: list[str], dims: int, cell0: DataFrame) -> Da
             *_cells(pending, h, dims)
         )
         for i in range(dims):
-            queries = queries.withColumn(f"_g{i}", F.explode(F.transform(offsets, lambda o, i=i: F.col(f"_g{i}") + o)))
+            queries = queries.withColumn(f"_g{i}", F.explode(F.transform(offsets, _shift(f"_g{i}"))))
         cand = queries.join(targets, [*G, *[f"_g{i}" for i in range(dims)]]).where(F.col("key") != F.col("_tk"))
         cand = cand.select(
             *G, "key", "size", "sse", "_hh", "_all", F.col("_tk").alias("partner"),
