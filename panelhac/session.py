@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "panelhac") -> SparkSession:
@@ -52,6 +52,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+_WRITTEN: list[str] = []
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared scratch folder and return it read back.
+
+    Unlike a checkpoint this also resets Spark's size estimate to that of the
+    files, which otherwise grows with every join of an iterative job.
+    """
+    path = scratch_path(df.sparkSession, name)
+    _WRITTEN.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the tables that ``saved`` wrote in this process, once no result reads them any more."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of one parquet table in a folder of tables."""
     return os.path.join(base, f"{name}.parquet")
