@@ -120,14 +120,15 @@ def features(words: set[str]) -> set[str]:
 
 def learn_lexicon(
     labelled: DataFrame, model: np.ndarray, text_col: str = "text", label_col: str = "toxic", sample: int = 12_000,
-    least_docs: int = 5, least_precision: float = 0.7,
+    least_docs: int = 5, least_new: int = 2, least_precision: float = 0.7,
 ) -> dict[str, float]:
     """Features that give toxic texts away, each with the chance that a text holding it is toxic.
 
     At most ``sample`` labelled texts are used: distinct ones, lowest hashes
-    first.  Features are chosen one by one; each has to explain ``least_docs``
-    toxic texts that no earlier one does, so that words which merely
-    share a text with an offence are not taken for one.
+    first.  A feature needs ``least_docs`` toxic texts.  Features are chosen one by
+    one, and each has to explain ``least_new`` toxic texts that no earlier one
+    does, so that words which merely share a text with an offence are not taken
+    for one.
     """
     ship_package(labelled.sparkSession)
     keyed = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -160,11 +161,11 @@ def learn_lexicon(
     while docs:
         # Most texts explained; of equal ones the shorter feature, which also covers words not seen yet.
         best = max(docs, key=lambda f: (len(docs[f]) * counts[f][0] / counts[f][1], -len(f), f))
-        if len(docs[best]) < least_docs:
+        if len(docs[best]) < least_new:
             break
         lexicon[best] = (counts[best][0] + 0.5) / (counts[best][1] + 1)
         covered = docs.pop(best)
-        docs = {f: left for f, d in docs.items() if len(left := d - covered) >= least_docs}
+        docs = {f: left for f, d in docs.items() if len(left := d - covered) >= least_new}
     return lexicon
 
 
