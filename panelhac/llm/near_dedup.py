@@ -7,9 +7,11 @@ independent hashes, and bidding stops as soon as no later bid can win.
 
 Signatures only propose: documents that agree in a band of slots are candidates,
 and links hold after a comparison of the full sets.  Candidates are checked in
-two rounds.  First each document is held against one partner, which joins most
-groups of copies.  Then only documents that share a band but not yet a group
-are compared, so that the work does not grow with the square of a group.
+rounds, so that the work does not grow with the square of a group.  First each
+document is held against one partner, which joins most groups of copies.  Then
+documents that share a band but not yet a group are held against the likeliest
+partner outside their group.  The last round settles, for each two groups with
+pairs left to check, whether any of these links them.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from .components import components
 from .shingles import mixed, shingle_chunks, shingle_sets
 
 #: Slots of a signature and how many make a band: at a similarity of 0.8 two
-#: sets share no band of 40 x 5 slots once in ten million times.
-SLOTS, BAND = 200, 5
-#: Estimates stray from the similarity by 0.03 (one standard deviation); this is five.
+#: sets share none of 32 bands three times in a million.
+SLOTS, BAND = 160, 5
+#: Estimates stray from a similarity of 0.8 by 0.032 (one standard deviation); this is almost five.
 SLACK = 0.15
 
 
@@ -147,22 +149,77 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _across(least: float):
-    """Pairs of a block that belong to different components and whose signatures agree well enough."""
+class _Block:
+    """Rows of one pair of blocks, and which of them may be linked across components."""
+
+    def __init__(self, rows: pa.Table, side: np.ndarray, percent: int):
+        self.ids, self.parts, self.sizes = (rows.column(c).to_numpy() for c in ("doc_id", "component_id", "n_shingles"))
+        self.slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(len(self.ids), -1)
+        self.side, self.percent = side, percent
+
+    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each row with its partners of other components and how much their signatures agree."""
+        both = self.side.any()
+        others = np.flatnonzero(self.side == both)
+        for i in np.flatnonzero(self.side == 0).tolist():
+            js = others if both else others[i + 1 :]
+            low, high = np.minimum(self.sizes[js], self.sizes[i]), np.maximum(self.sizes[js], self.sizes[i])
+            js = js[(self.parts[js] != self.parts[i]) & (100 * low >= self.percent * high)]
+            alike = (self.slots[js] == self.slots[i]).mean(axis=1)
+            near = alike >= self.percent / 100 - SLACK
+            if near.any():
+                yield i, js[near], alike[near]
+
+
+def _likeliest(percent: int):
+    """For each row the best partner of another component."""
 
     def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, parts, sizes = (rows.column(c).to_numpy() for c in ("doc_id", "component_id", "n_shingles"))
-        slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(len(ids), -1)
-        later = np.flatnonzero(side) if side.any() else np.arange(len(ids))
-        for i in np.flatnonzero(side == 0):
-            js = later if side.any() else later[i + 1 :]
-            js = js[(parts[js] != parts[i]) & (np.minimum(sizes[js], sizes[i]) >= 0.8 * np.maximum(sizes[js], sizes[i]))]
-            if len(js):
-                js = js[(slots[js] == slots[i]).mean(axis=1) >= least]
-            if len(js):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(ids[js], ids[i])), pa.array(np.maximum(ids[js], ids[i]))], ["a", "b"]
-                )
+        block = _Block(rows, side, percent)
+        pairs = [sorted((block.ids[i], block.ids[js[alike.argmax()]])) for i, js, alike in block.candidates()]
+        if pairs:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+
+    return compare
+
+
+def _open_rows(percent: int):
+    """Rows with partners in another component, with the ids of both components."""
+
+    def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
+        block = _Block(rows, side, percent)
+        parts, code = np.unique(block.parts, return_inverse=True)
+        meets = np.zeros((len(code), len(parts)), bool)
+        for i, js, _ in block.candidates():
+            meets[js, code[i]] = True
+            meets[i, code[js]] = True
+        row, other = np.nonzero(meets)
+        if len(row):
+            own, other = block.parts[row], parts[other]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (block.ids[row], np.minimum(own, other), np.maximum(own, other))],
+                ["doc_id", "low", "high"],
+            )
+
+    return compare
+
+
+def _linking(percent: int):
+    """One link between two components, if any pair of rows across them is similar enough."""
+
+    def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
+        block = _Block(rows, side, percent)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("found")]
+        for i, js, _ in block.candidates():
+            sizes = np.array([len(sets[j]) for j in js])
+            values = np.concatenate([sets[j] for j in js])
+            at = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
+            shared = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.cumsum(sizes) - sizes)
+            linked = np.flatnonzero(100 * shared >= percent * (len(sets[i]) + sizes - shared))
+            if len(linked):
+                a, b = sorted((int(block.ids[i]), int(block.ids[js[linked[0]]])))
+                yield pa.RecordBatch.from_pydict({"a": [a], "b": [b]})
+                return
 
     return compare
 
@@ -192,18 +249,26 @@ def near_duplicates(
     sets = saved(full_sets(docs, members.select("doc_id").distinct(), id_col, text_col, shingle).dropDuplicates(["doc_id"]), "sets")
     nearest = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a < b").select("a", "b")
     links = saved(confirmed(nearest, sets, percent), "confirmed")
-    joined = components(links)
-
-    grouped = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-    split = grouped.groupBy("band").agg(
-        F.min("component_id").alias("lo"), F.max("component_id").alias("hi")
-    ).where("lo < hi").select("band")
-    open_rows = grouped.join(split, "band").join(signed.select("doc_id", "n_shingles", "slots"), "doc_id")
-    found = compare_in_blocks(open_rows, "band", "doc_id", _across(percent / 100 - SLACK), "a long, b long").distinct()
-    links = links.unionByName(confirmed(found.join(nearest, ["a", "b"], "left_anti"), sets, percent))
     joined = saved(components(links), "components")
+    described = signed.select("doc_id", "n_shingles", "slots")
+    for last in (False, False, True):
+        parts = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+        split = parts.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
+        mixed_bands = parts.join(split.where("lo < hi").select("band"), "band").join(described, "doc_id")
+        if last:
+            rows = compare_in_blocks(mixed_bands, "band", "doc_id", _open_rows(percent), "doc_id long, low long, high long")
+            rows = rows.distinct().join(parts.select("doc_id", "component_id").distinct(), "doc_id")
+            rows = rows.withColumn("between", F.xxhash64("low", "high")).join(described, "doc_id").join(sets, "doc_id")
+            more = compare_in_blocks(rows, "between", "doc_id", _linking(percent), "a long, b long", block_rows=1024)
+        else:
+            more = compare_in_blocks(mixed_bands, "band", "doc_id", _likeliest(percent), "a long, b long").distinct()
+            more = confirmed(more.join(nearest, ["a", "b"], "left_anti"), sets, percent)
+        more = saved(more, "confirmed")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = saved(components(links), "components")
 
     named = classes.withColumnRenamed("doc_id", "id").join(joined, "id", "left")
     named = named.select(*same, F.coalesce("component_id", "id").alias("component_id"))
