@@ -10,8 +10,7 @@ and links hold after a comparison of the full sets.  Candidates are checked in
 rounds, so that the work does not grow with the square of a group.  First each
 document is held against one partner, which joins most groups of copies.  Then
 documents that share a band but not yet a group are held against the likeliest
-partner outside their group.  The last round settles, for each two groups with
-pairs left to check, whether any of these links them.
+partner outside their group that each band offers, until a round links nothing.
 """
 
 from __future__ import annotations
@@ -183,47 +182,6 @@ def _likeliest(percent: int):
     return compare
 
 
-def _open_rows(percent: int):
-    """Rows with partners in another component, with the ids of both components."""
-
-    def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
-        block = _Block(rows, side, percent)
-        parts, code = np.unique(block.parts, return_inverse=True)
-        meets = np.zeros((len(code), len(parts)), bool)
-        for i, js, _ in block.candidates():
-            meets[js, code[i]] = True
-            meets[i, code[js]] = True
-        row, other = np.nonzero(meets)
-        if len(row):
-            own, other = block.parts[row], parts[other]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (block.ids[row], np.minimum(own, other), np.maximum(own, other))],
-                ["doc_id", "low", "high"],
-            )
-
-    return compare
-
-
-def _linking(percent: int):
-    """One link between two components, if any pair of rows across them is similar enough."""
-
-    def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
-        block = _Block(rows, side, percent)
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("found")]
-        for i, js, _ in block.candidates():
-            sizes = np.array([len(sets[j]) for j in js])
-            values = np.concatenate([sets[j] for j in js])
-            at = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
-            shared = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.cumsum(sizes) - sizes)
-            linked = np.flatnonzero(100 * shared >= percent * (len(sets[i]) + sizes - shared))
-            if len(linked):
-                a, b = sorted((int(block.ids[i]), int(block.ids[js[linked[0]]])))
-                yield pa.RecordBatch.from_pydict({"a": [a], "b": [b]})
-                return
-
-    return compare
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -251,24 +209,18 @@ def near_duplicates(
     links = saved(confirmed(nearest, sets, percent), "confirmed")
     joined = saved(components(links), "components")
     described = signed.select("doc_id", "n_shingles", "slots")
-    for last in (False, False, True):
+    while True:
         parts = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
             "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
         )
         split = parts.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
         mixed_bands = parts.join(split.where("lo < hi").select("band"), "band").join(described, "doc_id")
-        if last:
-            rows = compare_in_blocks(mixed_bands, "band", "doc_id", _open_rows(percent), "doc_id long, low long, high long")
-            rows = rows.distinct().join(parts.select("doc_id", "component_id").distinct(), "doc_id")
-            rows = rows.withColumn("between", F.xxhash64("low", "high")).join(described, "doc_id").join(sets, "doc_id")
-            more = compare_in_blocks(rows, "between", "doc_id", _linking(percent), "a long, b long", block_rows=1024)
-        else:
-            more = compare_in_blocks(mixed_bands, "band", "doc_id", _likeliest(percent), "a long, b long").distinct()
-            more = confirmed(more.join(nearest, ["a", "b"], "left_anti"), sets, percent)
-        more = saved(more, "confirmed")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            joined = saved(components(links), "components")
+        found = compare_in_blocks(mixed_bands, "band", "doc_id", _likeliest(percent), "a long, b long").distinct()
+        more = saved(confirmed(found.join(nearest, ["a", "b"], "left_anti"), sets, percent), "confirmed")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        joined = saved(components(links), "components")
 
     named = classes.withColumnRenamed("doc_id", "id").join(joined, "id", "left")
     named = named.select(*same, F.coalesce("component_id", "id").alias("component_id"))
