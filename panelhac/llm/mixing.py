@@ -89,10 +89,17 @@ def balanced_rates(lengths: DataFrame, tolerance: float = 1e-9, most_steps: int
 def _rounded(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     """Whole copies, longest document first; each decision carries on the words owed by those before."""
     rows = rows.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True])
-    copies, owed = [], 0.0
+    copies, owed, left = [], 0.0, float(rows["size"].sum())
     for size, rate, draw in zip(rows["size"], rows["rate"], rows["draw"]):
         owed += rate * size
-        copies.append(min(max(int(owed / size + draw), 0), most))
+        left -= size
+        n = int(owed / size + draw)
+        # What a long document takes too much or too little, the rest must be able to make up for.
+        if n * size - owed > rate * left:
+            n -= 1
+        elif owed - n * size > (most - rate) * left and (n + 1) * size - owed <= owed - n * size:
+            n += 1
+        copies.append(min(max(n, 0), most))
         owed -= copies[-1] * size
     return rows.assign(copies=copies)[["doc_id", "size", "source_size", "target", "copies"]]
 
