@@ -9,7 +9,7 @@ entity boundaries.  A plain unpartitioned window would pull the table into one
 task; instead the rows are range-partitioned on the sort order, each range is
 filled on its own, the last known value of every range (one row per range) is
 carried forward across ranges, and the ranges' leading gaps take the carried
-value.  The range-partitioned rows are checkpointed to the shared checkpoint
+value.  The range-partitioned rows are written to the shared checkpoint
 folder, which also cuts the lineage for the second pass.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import saved
 from .ordering import _default_partitions
 
 
@@ -41,10 +41,9 @@ def forward_fill_global(
     """A null ``value_col`` takes the nearest preceding non-null value in ``order`` over all rows."""
     parts = partitions or _default_partitions(df)
     keys = _order(order)
-    checkpoint_dir(df.sparkSession)
     # Spark samples range boundaries afresh for every exchange, so the ranged rows
-    # are checkpointed once; both readers below then see the same ranges.
-    ranged = df.repartitionByRange(parts, *keys).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # are written once; both readers below then see the same ranges.
+    ranged = saved(df.repartitionByRange(parts, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
     within = Window.partitionBy("_range").orderBy(*keys)
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto)).withColumn(

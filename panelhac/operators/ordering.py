@@ -6,7 +6,7 @@ the rows on the order, sorts each partition, counts rows per partition and
 group (one small row per pair), turns the counts into offsets and adds each
 row's place inside its partition.  Every step is a distributed sort, scan or
 aggregate; the only gathered table has one row per partition and group.  The
-sorted ranges are checkpointed to the shared checkpoint folder so the count
+sorted ranges are written to the shared checkpoint folder so the count
 and the numbering read the same partitions.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import saved
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -39,15 +39,11 @@ def positions(
     """
     parts = partitions or _default_partitions(df)
     keys = [F.col(g) for g in group_cols] + [F.col(o) if isinstance(o, str) else o for o in order]
-    checkpoint_dir(df.sparkSession)
     # Spark samples range boundaries afresh for every exchange, so the sorted
-    # ranges are checkpointed once and both readers below see the same rows.
+    # ranges are written once and both readers below see the same rows.
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    ranged = (
-        ranged.withColumn("_mono", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mono", 33))
-        .checkpoint()
-    )
+    ranged = ranged.withColumn("_mono", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_mono", 33))
+    ranged = saved(ranged, "ranges")
     stats = ranged.groupBy("_part", *group_cols).agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )

@@ -21,7 +21,7 @@ the in-task kernel.
    ``sse + h^2 * n / (n + 1)``; a cluster whose best candidate is cheaper than
    that bound is certified, the others search again on a grid twice as
    coarse.  All mutual pairs merge at once, the round's clusters are
-   checkpointed, and the next round starts.
+   written out, and the next round starts.
 4. **Hand-off.**  Once a group has at most ``max_points`` clusters, the kernel
    finishes it inside one task, starting from the weighted clusters.
 5. **Renumbering.**  Greedy merge costs never decrease, so the positive-cost
@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_dir, ship_package
+from ..session import saved, ship_package
 from .ordering import positions
 
 # Keys of clusters created by rounds: (round + 1) * KEY_STEP + smallest leaf id.
@@ -81,9 +81,8 @@ def _merged_centroid(na, ca, nb, cb) -> Column:
 
 
 def _save(df: DataFrame) -> DataFrame:
-    """Cut the lineage of one round: write it to the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Cut the lineage of one round; the size estimate restarts from the written files."""
+    return saved(df, "round")
 
 
 # ---------------------------------------------------------------------------

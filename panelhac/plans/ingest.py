@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from ..session import scratch_path, table_path
 from ..streaming.ingest import run_ingest
 
 
@@ -12,7 +12,8 @@ def panel_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the panel lines into a typed panel table (and a quarantine) in a fresh
     folder, and return the panel table once every line has been read."""
     root = scratch_path(spark, "panel-ingest")
+    # As a pattern the path may be one file or a folder of part files.
     panel = run_ingest(
-        spark, base, f"{root}/panel", f"{root}/quarantine", f"{root}/checkpoints", file_glob="panel_text.parquet"
+        spark, table_path(base, "panel_tex[t]"), f"{root}/panel", f"{root}/quarantine", f"{root}/checkpoints"
     )
     return panel.select("index", "country", "year", "co2", "gdp")

@@ -131,4 +131,4 @@ def write_panel_csv(panel: DataFrame, path: str, names: Sequence[str] = ("", "Co
     The header is the release format's ``,Country Name,Year,Co2,Gdp``.
     """
     cols = ["index", "country", "year", "co2", "gdp"]
-    panel.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    panel.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).write.mode("overwrite").options(**WRITE_OPTIONS, emptyValue="").csv(path)

@@ -56,7 +56,9 @@ def run_ingest(spark: SparkSession, source: str, panel_out: str, quarantine_out:
                source_format: str = "parquet", max_files_per_trigger: int | None = None,
                file_glob: str | None = None) -> DataFrame:
     """Ingest everything available, wait for both queries and return the panel table."""
-    for q in start_ingest(spark, source, panel_out, quarantine_out, checkpoint_root, source_format,
-                          available_now=True, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob):
+    queries = start_ingest(spark, source, panel_out, quarantine_out, checkpoint_root, source_format,
+                          available_now=True, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob)
+    for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(panel_out)
+    schema = valid_rows(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(panel_out)
