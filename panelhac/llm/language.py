@@ -37,16 +37,14 @@ def language_dictionaries(
     Rows without text or language are left out.
     """
     text = F.col(text_col)
+    middle = F.greatest(F.lit(1), F.floor((F.length(text) - excerpt_chars) / 2)).cast("int")
     hashed = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), text.alias("text"), F.xxhash64(text).alias("h")
-    )
-    lowest = hashed.groupBy("lang", F.pmod("h", F.lit(excerpts)).alias("bin")).agg(F.min("h").alias("h"))
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - excerpt_chars) / 2)).cast("int")
-    taken = hashed.join(lowest.select("lang", "h"), ["lang", "h"]).select(
-        "lang", "h", F.substring("text", middle, F.lit(excerpt_chars)).alias("text")
+        F.col(lang_col).alias("lang"), F.xxhash64(text).alias("h"),
+        F.substring(text, middle, F.lit(excerpt_chars)).alias("text"),
     )
+    taken = hashed.groupBy("lang", F.pmod("h", F.lit(excerpts)).alias("bin")).agg(F.min(F.struct("h", "text")).alias("t"))
     found: dict[str, list[bytes]] = {}
-    for row in sorted(taken.distinct().collect()):
+    for row in sorted(taken.select("lang", "t.h", "t.text").collect()):
         found.setdefault(row.lang, []).append(letters(row.text))
     return {lang: b" ".join(parts) for lang, parts in found.items() if any(parts)}
 
