@@ -47,11 +47,10 @@ class Tree:
         self.cost = cost
 
 
-def _tolerance(low: float, scale: float) -> float:
-    """Costs this close to the minimum count as equal (relative 1e-12, plus an
-    absolute floor relative to the data's magnitude so that identical points
-    tie whichever way their zero cost is rounded)."""
-    return 1e-12 * abs(low) + 1e-15 * scale
+def _tolerance(low: float) -> float:
+    """Costs this close to the minimum count as equal.  Identical points need no
+    slack: their common mean is exact, so merging them costs exactly zero."""
+    return 1e-12 * abs(low)
 
 
 def agglomerate(points: np.ndarray) -> Tree:
@@ -82,7 +81,6 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         return Tree(n, left, right, out_size, out_cost)
     if not np.isfinite(x).all():
         raise ValueError("features must be finite numbers")
-    scale = float(np.max(np.abs(x))) ** 2 if x.size else 0.0
 
     # Active clusters live in compact slots [0, cnt); pos maps node id -> slot.
     # Centroids are stored one row per feature so each feature is contiguous.
@@ -127,7 +125,7 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         """Cheapest partner of ``slot`` given its costs ``c`` to slots [0, cnt)."""
         c[slot] = np.inf
         low = c.min()
-        cand = ids[:cnt][c <= low + _tolerance(low, scale)]
+        cand = ids[:cnt][c <= low + _tolerance(low)]
         # Equal costs: the smallest partner id (or key rank) gives the smallest (left, right) key.
         if rank is None:
             return low, cand.min()
@@ -152,7 +150,7 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
     for s in range(steps):
         bc = best[:cnt]
         low = bc.min()
-        cand = np.flatnonzero(bc <= low + _tolerance(low, scale))
+        cand = np.flatnonzero(bc <= low + _tolerance(low))
         if cand.size == 1:
             pick = cand[0]
             a, b = sorted((int(ids[pick]), int(partner[pick])))
@@ -201,7 +199,7 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         # The new cluster only replaces a cached partner when strictly cheaper;
         # on a tie the older (smaller) partner id keeps priority.
         cur = best[: cnt - 1]
-        better = ~stale & (ck[: cnt - 1] < cur - 1e-12 * np.abs(cur) - 1e-15 * scale)
+        better = ~stale & (ck[: cnt - 1] < cur - 1e-12 * np.abs(cur))
         if better.any():
             best[: cnt - 1][better] = ck[: cnt - 1][better]
             partner[: cnt - 1][better] = k
@@ -291,7 +289,6 @@ def first_merge(points: np.ndarray):
     n = x.shape[0]
     if n < 2:
         return None
-    scale = float(np.max(np.abs(x))) ** 2 if x.size else 0.0
     block = max(1, min(n, 4_000_000 // max(n, 1)))
     best = None
     for start in range(0, n, block):
@@ -304,8 +301,8 @@ def first_merge(points: np.ndarray):
         # Only pairs with right > left.
         cost[np.arange(stop - start)[:, None] >= (np.arange(n)[None, :] - start)] = np.inf
         low = cost.min()
-        if best is None or low < best[2] - _tolerance(best[2], scale):
-            tie = cost <= low + _tolerance(low, scale)
+        if best is None or low < best[2] - _tolerance(best[2]):
+            tie = cost <= low + _tolerance(low)
             r, c = np.nonzero(tie)
             best = (int(start + r[0]), int(c[0]), float(low))
     return best

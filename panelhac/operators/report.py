@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.palette import label_colour
@@ -83,3 +83,73 @@ def scatter_table(labelled: DataFrame, x: str = "co2", y: str = "gdp", group: st
     return labelled.orderBy(group, "label").select(
         group, F.col(x).alias("x"), F.col(y).alias("y"), name_col, F.col("label").cast("string").alias("label_text")
     )
+
+
+def cluster_flows(labelled: DataFrame, group: str = "year", name_col: str = "country") -> DataFrame:
+    """How many names pass from each label to each label of the next group value.
+
+    Labels mean nothing across years; this table links them.  A name counts once
+    per pair of labels, however many rows it has.
+    """
+    seen = labelled.select(group, "label", name_col).distinct()
+    later = seen.select((F.col(group) - 1).alias(group), F.col("label").alias("next_label"), name_col)
+    return seen.join(later, [group, name_col]).groupBy(group, "label", "next_label").agg(F.count("*").alias("n_areas"))
+
+
+def cluster_population(labelled: DataFrame, codes: DataFrame, world: DataFrame, group: str = "year") -> DataFrame:
+    """Mapped areas, people and output per group, continent and label.
+
+    A map row counts once under every label that one of its code's rows has.
+    """
+    coded = labelled.join(codes, "country").select(group, "label", F.col("alpha_3").alias("iso_a3")).distinct()
+    return world.join(coded, "iso_a3").groupBy(group, "continent", "label").agg(
+        F.count("*").alias("n_areas"), F.sum("pop_est").alias("population"), F.sum("gdp_md_est").alias("output_md")
+    )
+
+
+def _centres(labelled: DataFrame, features: Sequence[str], group: str) -> DataFrame:
+    """All clusters of a group in one array: ``label``, ``n``, ``sse`` and the mean ``m`` of the features."""
+    stats = cluster_stats(labelled, features, group)
+    mean = F.array(*[f"{f}_mean" for f in features]).alias("m")
+    return stats.groupBy(group).agg(
+        F.collect_list(F.struct("label", F.col("n_points").cast("double").alias("n"), "sse", mean)).alias("centres")
+    )
+
+
+def _squared(features: Sequence[str], mean: Column) -> Column:
+    """Squared distance of a row's features to a mean."""
+    return sum(((F.col(f) - mean[i]) * (F.col(f) - mean[i]) for i, f in enumerate(features)), F.lit(0.0))
+
+
+def cluster_quality(labelled: DataFrame, features: Sequence[str], group: str = "year") -> DataFrame:
+    """Per group: ``n_clusters``, the share of the spread that they explain, and the mean silhouette.
+
+    A row's mean squared distance to the rows of a cluster is its squared
+    distance to their mean plus their own mean squared error, so rows are
+    compared with clusters and never with each other.
+    """
+    rows = labelled.join(_centres(labelled, features, group), group)
+    own = F.filter("centres", lambda c: c["label"] == F.col("label"))[0]
+    others = F.filter("centres", lambda c: c["label"] != F.col("label"))
+    near = F.array_min(F.transform(others, lambda c: _squared(features, c["m"]) + c["sse"] / c["n"]))
+    inner = (own["n"] * _squared(features, own["m"]) + own["sse"]) / F.nullif(own["n"] - 1, F.lit(0.0))
+    rows = rows.select(group, *features, "centres", inner.alias("a"), near.alias("b"))
+    width = F.when(F.size("centres") > 1, F.coalesce((F.col("b") - F.col("a")) / F.nullif(F.greatest("a", "b"), F.lit(0.0)), F.lit(0.0)))
+    within = F.aggregate(F.first("centres"), F.lit(0.0), lambda total, c: total + c["sse"])
+    spread = sum((F.var_pop(f) * F.count("*") for f in features), F.lit(0.0))
+    return rows.groupBy(group).agg(
+        F.size(F.first("centres")).alias("n_clusters"), within.alias("_within"), spread.alias("_spread"),
+        F.avg(width).alias("silhouette"),
+    ).select(group, "n_clusters", (1 - F.col("_within") / F.nullif("_spread", F.lit(0.0))).alias("explained"), "silhouette")
+
+
+def nearest_clusters(points: DataFrame, labelled: DataFrame, features: Sequence[str], group: str = "year") -> DataFrame:
+    """``points`` with the ``label`` of their group's nearest cluster mean and the ``distance`` to it.
+
+    Equal distances go to the smaller label; points of groups without clusters vanish.
+    """
+    best = F.array_min(F.transform(
+        "centres", lambda c: F.struct(F.sqrt(_squared(features, c["m"])).alias("distance"), c["label"].alias("label"))
+    ))
+    found = points.join(_centres(labelled, features, group), group).withColumn("_best", best)
+    return found.select(*points.columns, "_best.label", "_best.distance")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators import clustering, lookup, report
 from ..operators.agglomerate import first_merge
 from ..operators.ordering import positions
-from ..session import scratch_path, ship_package, table_path
+from ..session import saved, scratch_path, ship_package, table_path
 from ..sources import panel_text, results
 from .tables import panel_lines, panel_points, table
 
@@ -152,7 +152,8 @@ def panel_clustering_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    return job_rows(panel_points(spark, base))
+    """The job's rows, written once so that reports which read them twice do not cluster twice."""
+    return saved(job_rows(panel_points(spark, base)), "labelled")
 
 
 def cluster_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -213,6 +214,23 @@ def cluster_map_table(spark: SparkSession, base: str) -> DataFrame:
     return map_rows(spark, base, _labelled(spark, base))
 
 
+def cluster_flows(spark: SparkSession, base: str) -> DataFrame:
+    """How many areas pass from each cluster to each cluster of the next year."""
+    return report.cluster_flows(_labelled(spark, base))
+
+
+def cluster_population(spark: SparkSession, base: str) -> DataFrame:
+    """Mapped areas, people and output per year, continent and cluster."""
+    labelled = _labelled(spark, base)
+    codes = lookup.resolve_codes(labelled, table(spark, base, "area_codes"), table(spark, base, "name_overrides"))
+    return report.cluster_population(labelled, codes, lookup.filter_world(table(spark, base, "world_areas")))
+
+
+def cluster_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each year's spread its clusters explain, and how well they are separated."""
+    return report.cluster_quality(_labelled(spark, base), FEATURES)
+
+
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Mapped rows per year and label."""
     return report.cluster_sizes(cluster_map_table(spark, base))

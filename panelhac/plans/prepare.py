@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import lookup, preparation
-from ..session import scratch_path, table_path
+from ..operators import lookup, preparation, report
+from ..operators.fill import forward_fill_global as fill_down
+from ..session import saved, scratch_path, table_path
 from ..sources import results
 from ..sources.wide import read_wide, unpivot_years
 from .panel import JOB_YEARS, LABELLED_COLUMNS, POINT_ORDER, FEATURES, map_rows
@@ -157,4 +158,35 @@ def group_panel_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def end_to_end_map_table(spark: SparkSession, base: str) -> DataFrame:
     """Wide tables to the cluster map table in one job."""
-    return map_rows(spark, base, wide_to_clusters(spark, base))
+    return map_rows(spark, base, saved(wide_to_clusters(spark, base), "labelled"))
+
+
+def group_placement(spark: SparkSession, base: str) -> DataFrame:
+    """Regions, income groups and unlisted areas, each in its year's nearest cluster of areas.
+
+    The placed rows do not shape the clusters.
+    """
+    areas = saved(_panel(spark, base), "panel")
+    groups = _panel(spark, base, with_codes=False).where(F.col("year").between(*JOB_YEARS))
+    groups = groups.join(areas.select("country").distinct(), "country", "left_anti")
+    points = groups.select("index", "country", "year", "co2", "gdp")
+    return report.nearest_clusters(points, saved(cluster_prepared(areas), "labelled"), FEATURES)
+
+
+def _traced(wide: DataFrame, value: str, divisor: float | None = None) -> DataFrame:
+    """A filled series with the area and year that each value was measured in."""
+    long = preparation.long_series(wide, value, divisor)
+    measured = F.struct(value, F.col("country_name").alias("country"), "year")
+    long = long.withColumn("_from", F.when(F.col(value).isNotNull(), measured))
+    filled = fill_down(long, "_from", preparation.series_order(value)).where(F.col("_from").isNotNull())
+    return filled.select(
+        F.col("country_name").alias("country"), "year", f"_from.{value}",
+        F.col("_from.country").alias(f"{value}_from_country"), F.col("_from.year").alias(f"{value}_from_year"),
+    )
+
+
+def fill_provenance(spark: SparkSession, base: str) -> DataFrame:
+    """Every row of the panel with the area and year that its two values were measured in."""
+    listed = _listed_output(spark, base).drop("code")
+    co2 = _traced(emission_wide(spark, base), "co2")
+    return co2.join(_traced(listed, "gdp", preparation.OUTPUT_DIVISOR), ["country", "year"])

@@ -12,6 +12,7 @@ import numpy as np
 
 
 def sse(points: np.ndarray) -> float:
+    points = points - points[0]  # identical points then have an error of exactly zero
     return float(((points - points.mean(axis=0)) ** 2).sum())
 
 
@@ -26,11 +27,10 @@ def greedy_tree(x: np.ndarray, rel: float = 1e-12):
         for b in range(a + 1, n):
             cost[a, b] = sse(x[[a, b]])
     merges = []
-    scale = float(np.abs(x).max()) ** 2 if n else 0.0
     for s in range(n - 1):
         sub = cost[np.ix_(ids, ids)]
         low = sub.min()
-        tie = np.argwhere(sub <= low + rel * abs(low) + 1e-15 * scale)
+        tie = np.argwhere(sub <= low + rel * abs(low))
         pairs = sorted((ids[i], ids[j]) for i, j in tie)
         a, b = pairs[0]
         k = n + s
@@ -92,15 +92,14 @@ def greedy_tree_matrix(x: np.ndarray, rel: float = 1e-12):
     cost[iu] = base[iu]
     active = np.zeros(m, bool)
     active[:n] = True
-    scale = float(np.abs(x).max()) ** 2 if n else 0.0
     merges = []
     for s in range(n - 1):
         low = cost.min()
-        tie = np.argwhere(cost <= low + rel * abs(low) + 1e-15 * scale)
+        tie = np.argwhere(cost <= low + rel * abs(low))
         a, b = min((int(i), int(j)) for i, j in tie)
         k = n + s
         size[k] = size[a] + size[b]
-        cen[k] = (size[a] * cen[a] + size[b] * cen[b]) / size[k]
+        cen[k] = cen[a] + (cen[b] - cen[a]) * (size[b] / size[k])
         err[k] = cost[a, b]
         merges.append((a, b, int(size[k]), float(cost[a, b])))
         active[a] = active[b] = False

@@ -111,6 +111,18 @@ def test_laws():
     assert set(mems[nodes == 798].tolist()) == set(range(400))
 
 
+def test_outlier_does_not_blur_close_costs():
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(size=(80, 2)), [[3e7, -2e7]]])
+    tree = agglomerate(x)
+    alone = agglomerate(x[:-1])
+    # The outlier joins last; all merges before it are those of the close points alone.
+    place = lambda node: np.where(node >= 80, node + 1, node)
+    assert tree.left[:-1].tolist() == place(alone.left).tolist()
+    assert tree.right[:-1].tolist() == place(alone.right).tolist()
+    assert np.all(np.diff(tree.cost) >= 0)
+
+
 def test_first_merge_is_first_tree_step():
     rng = np.random.default_rng(3)
     for n in (2, 3, 50, 700):
