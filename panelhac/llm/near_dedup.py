@@ -6,16 +6,16 @@ thereby spread evenly over the slots, which lowers the variance against
 independent hashes, and bidding stops as soon as no later bid can win.
 
 Signatures only propose: documents that agree in a band of slots are candidates,
-and links hold after a comparison of the full sets.  Candidates are checked in
-rounds, so that the work does not grow with the square of a group.  First each
-document is held against one partner, which joins most groups of copies.  Then
-documents that share a band but not yet a group are held against the likeliest
-partner outside their group that each band offers, until a round links nothing.
+and links hold after a comparison of the full sets.  First each document is held
+against one partner, which joins most groups of copies.  Documents that share a
+band but not yet a group, and whose signatures are alike, then meet in one place
+with their full sets.  There every such pair is compared, unless links found
+before already join it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from .shingles import mixed, shingle_chunks, shingle_sets
 SLOTS, BAND = 160, 5
 #: Estimates stray from a similarity of 0.8 by 0.032 (one standard deviation); this is almost five.
 SLACK = 0.15
+#: Shingles of the documents that are compared in full at a time; each document counts for 1,024 more.
+BLOCK = 1 << 20
 
 
 def super_minhash(elements: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -156,28 +158,56 @@ class _Block:
         self.slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(len(self.ids), -1)
         self.side, self.percent = side, percent
 
-    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each row with its partners of other components and how much their signatures agree."""
+    def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with its partners of other components."""
         both = self.side.any()
         others = np.flatnonzero(self.side == both)
         for i in np.flatnonzero(self.side == 0).tolist():
             js = others if both else others[i + 1 :]
             low, high = np.minimum(self.sizes[js], self.sizes[i]), np.maximum(self.sizes[js], self.sizes[i])
             js = js[(self.parts[js] != self.parts[i]) & (100 * low >= self.percent * high)]
-            alike = (self.slots[js] == self.slots[i]).mean(axis=1)
-            near = alike >= self.percent / 100 - SLACK
-            if near.any():
-                yield i, js[near], alike[near]
+            js = js[(self.slots[js] == self.slots[i]).mean(axis=1) >= self.percent / 100 - SLACK]
+            if len(js):
+                yield i, js
+
+    def joining(self, groups: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Pairs ``a``, ``b`` that connect the ``groups`` of rows as all linked candidates do, and no more than that takes."""
+        pairs = []
+        for i, js in self.candidates():
+            js = linked(i, js[groups[js] != groups[i]])
+            joined, first = np.unique(groups[js], return_index=True)
+            if len(joined):
+                pairs += [(self.ids[i], x) for x in self.ids[js[first]]]
+                groups[np.isin(groups, joined)] = groups[i]
+        if pairs:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+
+
+def _neighbourhoods(percent: int):
+    """Connects all rows that are candidates of one another."""
+
+    def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _Block(rows, side, percent).joining(np.arange(rows.num_rows), lambda i, js: js)
+
+    return compare
 
 
-def _likeliest(percent: int):
-    """For each row the best partner of another component."""
+def _links(percent: int):
+    """Connects components by links that hold on the full sets."""
 
     def compare(rows: pa.Table, side: np.ndarray) -> Iterator[pa.RecordBatch]:
         block = _Block(rows, side, percent)
-        pairs = [sorted((block.ids[i], block.ids[js[alike.argmax()]])) for i, js, alike in block.candidates()]
-        if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["a", "b"])
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("found")]
+
+        def linked(i: int, js: np.ndarray) -> np.ndarray:
+            if not len(js):
+                return js
+            own, others = sets[i], np.concatenate([sets[j] for j in js])
+            hits = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+            shared = np.add.reduceat(hits, np.cumsum(block.sizes[js]) - block.sizes[js], dtype=np.int64)
+            return js[100 * shared >= percent * (block.sizes[js] + len(own) - shared)]
+
+        return block.joining(np.unique(block.parts, return_inverse=True)[1], linked)
 
     return compare
 
@@ -208,19 +238,23 @@ def near_duplicates(
     nearest = members.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a < b").select("a", "b")
     links = saved(confirmed(nearest, sets, percent), "confirmed")
     joined = saved(components(links), "components")
-    described = signed.select("doc_id", "n_shingles", "slots")
-    while True:
-        parts = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
-        )
-        split = parts.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
-        mixed_bands = parts.join(split.where("lo < hi").select("band"), "band").join(described, "doc_id")
-        found = compare_in_blocks(mixed_bands, "band", "doc_id", _likeliest(percent), "a long, b long").distinct()
-        more = saved(confirmed(found.join(nearest, ["a", "b"], "left_anti"), sets, percent), "confirmed")
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        joined = saved(components(links), "components")
+    own_part = F.coalesce("component_id", "doc_id").alias("component_id")
+    parts = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", own_part)
+    split = parts.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
+    described = stand_ins.select("doc_id", "n_shingles", "slots")
+    unsettled = parts.join(split.where("lo < hi").select("band"), "band").join(described, "doc_id")
+    near = compare_in_blocks(
+        unsettled, "band", "doc_id", _neighbourhoods(percent), "a long, b long", settled="component_id"
+    )
+    places = components(near).select(F.col("id").alias("doc_id"), F.col("component_id").alias("place"))
+    rows = (
+        places.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("place", "doc_id", own_part)
+        .join(described, "doc_id").join(sets, "doc_id")
+    )
+    more = compare_in_blocks(
+        rows, "place", "doc_id", _links(percent), "a long, b long", BLOCK, F.col("n_shingles") + BLOCK // 1024, "component_id"
+    )
+    joined = saved(components(links.unionByName(more)), "components")
 
     named = classes.withColumnRenamed("doc_id", "id").join(joined, "id", "left")
     named = named.select(*same, F.coalesce("component_id", "id").alias("component_id"))
