@@ -100,7 +100,8 @@ def run_prepare_panel(spark: SparkSession, emission_path: str, output_path: str,
     missing = preparation.count_missing(raw_e, "emission_wide").unionByName(
         preparation.count_missing(raw_o, "output_wide")
     )
-    codes = (spark.read.option("header", True).format(fmt).load(codes_path)) if codes_path else None
+    options = results.TEXT_OPTIONS | {"header": "true"} if fmt == "csv" else {}
+    codes = spark.read.options(**options).format(fmt).load(codes_path) if codes_path else None
     panel = build_panel(emission, output, codes, scope)
     results.write_panel_csv(panel, panel_out)
     missing.write.mode("overwrite").option("header", True).csv(f"{panel_out.rstrip('/')}-missing")

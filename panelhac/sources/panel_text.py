@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import is_finite, lenient_double, lenient_integer
+from .results import TEXT_OPTIONS
 
 RAW_COLUMNS = ["_c0", "_c1", "_c2", "_c3", "_c4"]
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
@@ -35,7 +36,7 @@ def read_panel_text(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     default reads the same columns from parquet.
     """
     if fmt == "csv":
-        return spark.read.schema(RAW_SCHEMA).option("header", "false").csv(path)
+        return spark.read.schema(RAW_SCHEMA).options(**TEXT_OPTIONS, header="false").csv(path)
     df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
 

@@ -30,15 +30,9 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "pathGlobFilter": "*.csv",
-}
+#: Reads text as ``WRITE_OPTIONS`` writes it, with or without a header.
+TEXT_OPTIONS = {k: v for k, v in WRITE_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+READ_OPTIONS = TEXT_OPTIONS | {"header": "true", "pathGlobFilter": "*.csv"}
 LABELLED_SCHEMA = T.StructType(
     [
         T.StructField("country", T.StringType(), True),

@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import nan_to_null
+from ..functions.parsing import lenient_double, nan_to_null
+from .results import TEXT_OPTIONS
 
 YEAR_COLUMN = re.compile(r"^y(\d+)$")
 
@@ -26,16 +27,19 @@ def read_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     """Read a wide table; year columns as double with NaN turned to null.
 
     ``fmt="csv"`` reads a headed CSV file whose year columns are plain numbers
-    (``1960``) and renames them ``y1960``.
+    (``1960``) or ``y1960`` and names them ``y1960``; a ``Country Name`` column
+    becomes ``country_name``.  Cells that are no numbers count as missing.
     """
     if fmt == "csv":
-        raw = spark.read.option("header", "true").csv(path)
-        raw = raw.toDF(*[f"y{c}" if c.isdigit() else c for c in raw.columns])
+        raw = spark.read.options(**TEXT_OPTIONS, header="true").csv(path)
+        raw = raw.toDF(*[f"y{c}" if c.isdigit() else "country_name" if c == "Country Name" else c for c in raw.columns])
+        number = lenient_double
     else:
         raw = spark.read.parquet(path)
+        number = lambda c: F.col(c).cast("double")
     years = set(year_columns(raw))
     return raw.select(
-        *[nan_to_null(F.col(f"`{c}`").cast("double")).alias(c) if c in years else F.col(f"`{c}`") for c in raw.columns]
+        *[nan_to_null(number(c)).alias(c) if c in years else F.col(f"`{c}`") for c in raw.columns]
     )
 
 
