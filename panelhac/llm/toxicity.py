@@ -1,7 +1,7 @@
 """Toxicity of texts whose offensive words may be disguised.
 
 Disguised writing is taken as a noisy channel: someone meant a word and wrote
-digits for letters, drew letters out, or spaced them apart.  Each odd stretch of
+digits for letters, drew letters out, or set them apart.  Each odd stretch of
 text is a lattice of the letters it may stand for; the Viterbi path under a
 character model of the corpus restores the word.  The restored text is scored by
 a lexicon of words and word beginnings learned from labelled documents.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
-from typing import Iterator
+from typing import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,19 +38,27 @@ _CODE[223:256] = np.arange(27, 60)
 
 _LETTER = r"[^\W\d_]"
 _SIGN = "[" + re.escape("".join(STANDS_FOR)) + "]"
-#: Letters mixed with signs, letters drawn out, and single letters set apart.
-ODD = re.compile(
-    rf"(?<!\S)(?=\S*{_LETTER}\S*)(?:{_LETTER}*{_SIGN}+{_LETTER}+\S*)"
-    rf"|(?<!\S)\S*?({_LETTER})\1\1\S*"
-    rf"|(?<!\w){_LETTER}(?:[ .*_-]{_LETTER}){{2,}}(?!\w)"
-)
+_MARK = rf"(?:{_LETTER}|{_SIGN})"
 _WORDS = re.compile(rf"{_LETTER}+")
+#: Letters and signs in a row, and the same with punctuation in between.
+_RUNS = re.compile(rf"{_MARK}+")
+_JOINED = re.compile(rf"{_MARK}+(?:[.*_-]+{_MARK}+)+")
+#: Letters and signs set apart one by one.
+_APART = re.compile(rf"(?<![^\W_])(?<!{_SIGN}){_MARK}(?:[ .*_-]{_MARK}){{2,}}(?!{_MARK})")
+_GAPS = re.compile(r"[ .*_-]+")
+#: What makes a run worth decoding: a sign, or a letter written twice.
+_ODD = re.compile(rf"{_SIGN}|({_LETTER})\1")
 
 
 def _codes(text: str) -> np.ndarray:
     return _CODE[np.frombuffer(text.lower().encode("latin-1", "replace"), np.uint8)]
 
 
+@functools.lru_cache(maxsize=10_000)
+def _code(letter: str) -> int:
+    return int(_codes(letter)[0])
+
+
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log-probabilities of a letter after two others, counted over all texts; 64 x 64 x 64 at any size."""
     ship_package(docs.sparkSession)
@@ -78,38 +86,82 @@ def restored(odd: str, model: np.ndarray) -> str:
     A state of the lattice is the last two letters; each sign may be a letter, a
     repetition of the last one, or nothing.
     """
-    paths = {(0, 0): (0.0, "")}
+    # A path is its cost, its last letter and the path before that letter, so that long stretches take linear time.
+    paths = {(0, 0): (0.0, ("", None))}
     for char in odd:
-        nxt: dict[tuple[int, int], tuple[float, str]] = {}
+        nxt: dict[tuple[int, int], tuple[float, tuple]] = {}
         letters = STANDS_FOR.get(char, char if char.isalpha() else "")
         price = SIGN if char in STANDS_FOR else 0.0
         for (a, b), (cost, word) in paths.items():
             steps = []
             for letter in letters:
-                code = int(_codes(letter)[0])
-                steps.append(((b, code), cost + price - float(model[a, b, code]), word + letter))
-                if word.endswith(letter):
+                code = _code(letter)
+                steps.append(((b, code), cost + price - model.item(a, b, code), (letter, word)))
+                if word[0] == letter:
                     steps.append(((a, b), cost + price + DRAWN, word))
             if not char.isalpha():
                 steps.append(((a, b), cost + BETWEEN * (char in STANDS_FOR), word))
-            for state, total, text in steps:
+            for state, total, path in steps:
                 if state not in nxt or total < nxt[state][0]:
-                    nxt[state] = (total, text)
+                    nxt[state] = (total, path)
         paths = nxt
-    return min((cost - float(model[a, b, 0]), word) for (a, b), (cost, word) in paths.items())[1]
+    word = min(((cost - float(model[a, b, 0]), word) for (a, b), (cost, word) in paths.items()), key=lambda x: x[0])[1]
+    found = []
+    while word[1] is not None:
+        found.append(word[0])
+        word = word[1]
+    return "".join(reversed(found))
+
+
+def _spellings(word: str) -> str:
+    """Pattern of all ways to write ``word`` with signs for letters and letters drawn out."""
+    signs = lambda letter: "".join(s for s, letters in STANDS_FOR.items() if letter in letters)
+    runs = ((m[1], len(m[0])) for m in re.finditer(r"(.)\1*", word))
+    return "".join(f"[{re.escape(letter + signs(letter))}]{{{n},}}" for letter, n in runs)
 
 
 class Restorer:
-    """The distinct words of a text, those behind disguises included."""
+    """The distinct words of a text, those behind disguises included.
+
+    A disguise may have several readings.  The likeliest one is taken, and besides
+    it each of the ``known`` features (see ``features``) that the stretch can be
+    read as, however rare its letters are.
+    """
 
-    def __init__(self, model: np.ndarray):
-        self.word = functools.lru_cache(maxsize=100_000)(lambda odd: restored(odd, model))
+    def __init__(self, model: np.ndarray, known: Iterable[str] = ()):
+        self.model = model
+        spelled = [(f.rstrip("-"), _spellings(f.rstrip("-")), f.endswith("-")) for f in known]
+        self.whole = [(w, re.compile(rf"{_SIGN}*{p}" + ("" if stem else rf"{_SIGN}*\Z"))) for w, p, stem in spelled]
+        self.inside = [(w, re.compile(p)) for w, p, _ in spelled]
+        self.token = functools.lru_cache(maxsize=100_000)(self._token)
+        self.apart = functools.lru_cache(maxsize=10_000)(self._apart)
+
+    def _read(self, odd: str) -> set[str]:
+        return set(_WORDS.findall(restored(odd, self.model)))
+
+    def _token(self, token: str) -> frozenset[str]:
+        """Words that a stretch without white space may hide."""
+        words: set[str] = set()
+        stretches = {*_RUNS.findall(token), *(_GAPS.sub("", x) for x in _JOINED.findall(token))}
+        for odd in stretches:
+            if _ODD.search(odd) and _WORDS.search(odd):
+                words |= self._read(odd)
+                if not odd.isalpha():
+                    words.update(w for w, p in self.whole if p.match(odd))
+        return frozenset(words)
+
+    def _apart(self, spaced: str) -> frozenset[str]:
+        """Words of letters set apart; where one ends and the next begins is not written."""
+        odd = _GAPS.sub("", spaced)
+        if not _WORDS.search(odd):
+            return frozenset()
+        return frozenset(self._read(odd) | {w for w, p in self.inside if p.search(odd)})
 
     def __call__(self, text: str | None) -> set[str]:
         low = (text or "").lower()
         words = set(_WORDS.findall(low))
-        for match in ODD.finditer(low):
-            words.update(_WORDS.findall(self.word(match[0])))
+        words.update(*map(self.token, filter(_ODD.search, set(low.split()))))
+        words.update(*map(self.apart, set(_APART.findall(low))))
         return words
 
 
@@ -190,7 +242,7 @@ def with_toxicity(
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, lexicon = shared.value
-        restore = Restorer(model)
+        restore = Restorer(model, lexicon)
         for batch in texts:
             yield batch.map(lambda t: score(restore(t), lexicon))
 

@@ -155,6 +155,23 @@ def test_disguised_words_are_restored(spark):
     assert scores[0] > 0.5 and max(scores[1:]) < 0.5
 
 
+def test_every_disguise_counts(spark):
+    """The insults and their spellings are made up for the test."""
+    texts = [(f"a quiet {w} by the sea {i}", int(w != "day")) for i in range(12) for w in ("stupid", "idiot", "day", "day")]
+    labelled = spark.createDataFrame(texts, "text string, toxic int")
+    model = toxicity.character_model(labelled)
+    lexicon = toxicity.learn_lexicon(labelled, model)
+    disguises = [
+        "1 d 1 0 t", "i d 1 o t", "idi07", "$tup1d", '"1d10t"', "*1d10t*", "you-1d10t", "(1d10t)", "idiiot", "sttupid",
+        '"1 d 1 0 7"', "*i-d-1-0-7*", "1dii07", "i d i i 0 7", "a 1 d 1 0 7", '"$$tuup1d"', "1d-107!",
+    ]
+    clean = ["a quiet day in 1907, (by the sea) at 10 a.m.!", "a b c 1 2 3", "all too good"]
+    rows = spark.createDataFrame([(f"by the {d} sea",) for d in disguises] + [(c,) for c in clean], "text string")
+    scores = {r.text: r.toxicity for r in toxicity.with_toxicity(rows, model, lexicon).collect()}
+    assert [d for d in disguises if scores[f"by the {d} sea"] < 0.5] == []
+    assert [c for c in clean if scores[c] >= 0.5] == []
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for result in (exact_dedup.duplicate_groups(none), near_dedup.near_duplicates(none), window_packing.window_pieces(none),
