@@ -5,14 +5,16 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from ..session import ship_package
 
@@ -20,6 +22,9 @@ from ..session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The binary columns hold little-endian unsigned 16-bit ids; the vocabulary has 50,257.
 ID_TYPE = np.dtype("<u2")
+#: White space of this length is left to the slower tokenizer: tiktoken's split fails on a million characters of it.
+LONG_BLANK = 100_000
+_BLANK = re.compile(r"\s+")
 
 
 @functools.lru_cache(maxsize=2)
@@ -30,11 +35,32 @@ def encoding(folder: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.lru_cache(maxsize=2)
+def encoder(folder: str | None = None) -> Callable[[str], list[int]]:
+    """Ids of a text as ``byte_bpe_50k.json`` in ``folder`` defines them.
+
+    tiktoken gives the same ids several times as fast, except for texts that hold
+    an added token, such as an end marker, or very long white space.
+    """
+    fast = encoding(folder).encode_ordinary
+    whole = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or (
+            len(text) >= LONG_BLANK and max(map(len, _BLANK.findall(text)), default=0) >= LONG_BLANK
+        ):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
+
+
 def token_batches(
     batches: Iterator[pa.RecordBatch], end_id: int, folder: str | None = None
 ) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids of the rows (first column: id, second: text), each text closed by ``end_id``; a null text is empty."""
-    encode = encoding(folder).encode_ordinary
+    encode = encoder(folder)
     for batch in batches:
         texts = batch.column(1)
         for lo in range(0, batch.num_rows, 256):

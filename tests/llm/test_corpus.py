@@ -1,11 +1,13 @@
 """Corpus operators against plain Python on small rows made up for the tests."""
 
+import os
 import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from panelhac.llm import (
     best_fit_packing, embedding_dedup, exact_dedup, language, mixing, near_dedup, sharding, tokens, toxicity, warc,
@@ -79,6 +81,16 @@ def test_windows_hold_every_id_once(docs):
     assert [used[s] for s in sorted(used)][:-1] == [64] * (len(used) - 1)
 
 
+def test_ids_of_markers_and_long_white_space(spark):
+    """The texts are made up for the test."""
+    texts = ["a <|endoftext|> b", "<|endoftext|>" * 2, " " * 1_000_000 + "a", "It's 10 o'clock,\n\n  é 東京 😀 "]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = tokens.tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text").collect()
+    found = {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in rows}
+    assert found[0] == [64, 220, 50256, 275, 0]
+    assert [found[i] == [*whole.encode(t).ids, 0] for i, t in enumerate(texts)] == [True] * len(texts)
+
+
 def test_best_fit_rows_hold_every_id_once(docs):
     encode = tokens.encoding().encode_ordinary
     found = {}
