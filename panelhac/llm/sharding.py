@@ -48,17 +48,29 @@ def permuted(places: np.ndarray, size: int, seed: tuple[int, ...]) -> np.ndarray
     return x.astype(np.int64)
 
 
+def _hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``good`` and ``bad`` ones are good, for totals of any size.
+
+    The chances follow from each other by their ratios.  Those further from the
+    likeliest count than nine standard deviations and 50 are below what a double
+    can add to the sum.
+    """
+    share = good / (good + bad)
+    likeliest, reach = (n + 1) * (good + 1) // (good + bad + 2), int(9 * (n * share * (1 - share)) ** 0.5) + 50
+    k = np.arange(max(0, n - bad, likeliest - reach), min(n, good, likeliest + reach) + 1)
+    ratios = np.log(good - k[:-1]) + np.log(n - k[:-1]) - np.log(k[1:]) - np.log(bad - n + k[1:])
+    chances = np.concatenate([[0.0], np.cumsum(ratios)])
+    below = np.cumsum(np.exp(chances - chances.max()))
+    return int(k[np.searchsorted(below, rng.random() * below[-1], "right")])
+
+
 def _drawn(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
     """Rows that a partition of ``n`` rows sends to each shard, given the shards' free room."""
     out, left = np.zeros(len(room), np.int64), int(room.sum())
     for i, good in enumerate(room.tolist()):
         bad = left - good
-        if left < 10**9:
-            out[i] = rng.hypergeometric(good, bad, n) if n else 0
-        else:  # beyond numpy's range the normal limit is as good; the counts stay exact
-            share = good / left
-            spread = (n * share * (1 - share) * (left - n) / max(left - 1, 1)) ** 0.5
-            out[i] = min(max(round(rng.normal(n * share, spread)), n - bad, 0), good, n)
+        if n:  # numpy's own sampler is faster, but ends at a thousand million rows
+            out[i] = rng.hypergeometric(good, bad, n) if left < 10**9 else _hypergeometric(rng, good, bad, n)
         n, left = n - int(out[i]), bad
     return out
 

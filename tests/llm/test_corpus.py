@@ -115,6 +115,20 @@ def test_shards_are_exact_and_complete(docs):
     assert sorted(sharding.permuted(np.arange(1001), 1001, (1,))) == list(range(1001))
 
 
+def test_few_rows_among_very_many_reach_all_shards_alike():
+    rng, room = np.random.default_rng(5), np.full(40, 10**9)
+    single = sum(sharding._drawn(rng, room, 1) for _ in range(4000))
+    assert single.sum() == 4000 and 55 < single.min() and single.max() < 145
+    many = np.array([sharding._drawn(rng, room, 40_000) for _ in range(300)])
+    assert (many.sum(axis=1) == 40_000).all()
+    assert many.mean(axis=0) == pytest.approx(1000, abs=10) and many.std() == pytest.approx(31.2, rel=0.03)
+    small = [[f(good, bad, 30) for _ in range(20_000)] for good, bad in [(50, 20), (3, 900)]
+             for f in (rng.hypergeometric, lambda *x: sharding._hypergeometric(rng, *x))]
+    for a, b in (small[:2], small[2:]):
+        assert np.bincount(a, minlength=31) / 20_000 == pytest.approx(np.bincount(b, minlength=31) / 20_000, abs=0.02)
+    assert sharding._drawn(rng, np.array([10**9, 5, 0]), 10**9 + 5).tolist() == [10**9, 5, 0]
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mixed_copies(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {r.doc_id: len(WORDS.findall(r.text or "")) for r in docs.collect()}
