@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import table
 from . import (
     best_fit_packing,
+    collocations,
+    decontamination,
     embedding_dedup,
     exact_dedup,
+    hard_negatives,
     language,
     mixing,
     near_dedup,
@@ -94,3 +99,34 @@ def window_pieces(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(table(spark, base, "documents"), shingle=2, percent=80)
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    A seventh of the labels is moved on by one first, so that near vectors of other labels exist.
+    """
+    vectors = table(spark, base, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), is_anchor="row_id % 100 = 0")
+
+
+def leaked_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document also stands in a benchmark item, and in which ones."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    hit = F.aggregate("leaks.spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return decontamination.with_leaks(docs, table(spark, base, "benchmark"), window=10).select(
+        "doc_id", "leaks.n_words", hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"), "leaks.longest",
+    )
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, over all documents."""
+    return collocations.collocations(table(spark, base, "documents").select("text", "lang"), least=30, top=2000)
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL in ``sql/`` that states what a query returns, for tests."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
