@@ -9,6 +9,7 @@ keep, with all columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelhac.llm import exact_dedup, mixing, near_dedup, toxicity, window_packing
 from panelhac.plans.tables import table
@@ -20,8 +21,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.character_model(docs)
     lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"), model)
-    scored = toxicity.with_toxicity(docs, model, lexicon, name="_toxicity")
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return toxicity.with_toxicity(rows, model, lexicon).where("toxicity < 0.5").select("row.*")
 
 
 def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
@@ -31,12 +32,15 @@ def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal up to white space."""
+    """Keep one of the documents that are equal up to white space; rows that repeat its id stay too."""
     return _kept(docs, exact_dedup.duplicate_groups(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share four fifths of their five-word shingles."""
+    """Keep one of each group of documents that share four fifths of their five-word shingles.
+
+    Rows that repeat its id stay too.
+    """
     return _kept(docs, near_dedup.near_duplicates(docs, shingle=5, percent=80))
 
 
