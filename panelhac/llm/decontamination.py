@@ -206,4 +206,5 @@ def with_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that share no window with the benchmark; see ``with_leaks``."""
-    return with_leaks(docs, benchmark, name="_leaks", **options).where(F.size("_leaks.spans") == 0).drop("_leaks")
+    name = "_leaks" + "_" * max(map(len, docs.columns))
+    return with_leaks(docs, benchmark, name=name, **options).where(F.size(f"{name}.spans") == 0).drop(name)

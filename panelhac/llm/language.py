@@ -24,7 +24,9 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 def letters(text: str | None) -> bytes:
     """The words of a text in lower case, without digits and punctuation."""
-    return _OTHER.sub(" ", (text or "").lower()).strip().encode()
+    words = _OTHER.sub(" ", (text or "").lower()).strip()
+    # Fractions and raised or circled digits count as word characters, but are no letters.
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def language_dictionaries(

@@ -156,11 +156,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows that repeat an id are all taken as often as the one taken most.
     """
-    copies = mixed_copies(docs, id_col, text_col, source_col).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("_copies")
-    )
+    copies = mixed_copies(docs, id_col, text_col, source_col).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"))
     return (
-        docs.join(copies.where("_copies > 0"), docs[id_col].eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(copies.where("copies > 0"), F.col("id").eqNullSafe(F.col("doc_id")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )

@@ -97,8 +97,8 @@ def shuffled_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, rows
     spark = docs.sparkSession
     ship_package(spark)
     own = docs.drop("shard", "slot")
-    rows = saved(own.withColumn("_at", F.monotonically_increasing_id()), "unshuffled")
-    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    rows = saved(own.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), "unshuffled")
+    part, place = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
     sizes = rows.groupBy(part.alias("part")).count().orderBy("part").collect()
     matrix = communication_matrix([r["count"] for r in sizes], shards, seed)
     before = np.cumsum(matrix, axis=0) - matrix
@@ -120,5 +120,5 @@ def shuffled_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, rows
                 slot[at] = permuted(slot[at], int(full[s]), (seed, 1, int(s)))
             yield pd.DataFrame({"shard": shard, "slot": slot})
 
-    placed = rows.withColumn("_to", target(part, place)).select(*[rows[c] for c in own.columns], "_to.shard", "_to.slot")
+    placed = rows.withColumn("to", target(part, place)).select("row.*", "to.shard", "to.slot")
     return placed.repartition("shard", F.floor(F.col("slot") / rows_per_file))

@@ -28,6 +28,8 @@ STANDS_FOR = {
 }
 #: Costs, in nats, of writing a sign for a letter, drawing a letter out, and putting a sign in between.
 SIGN, DRAWN, BETWEEN = 1.0, 0.5, 2.0
+#: How often in a row the spelling of a known word may repeat a sign; longer runs are left to the character model.
+MOST_REPEATED = 12
 #: Lengths of the word beginnings that are looked up besides whole words.
 STEMS = (4, 5, 6, 7)
 
@@ -42,7 +44,7 @@ _MARK = rf"(?:{_LETTER}|{_SIGN})"
 _WORDS = re.compile(rf"{_LETTER}+")
 #: Letters and signs in a row, and the same with punctuation in between.
 _RUNS = re.compile(rf"{_MARK}+")
-_JOINED = re.compile(rf"{_MARK}+(?:[.*_-]+{_MARK}+)+")
+_JOINED = re.compile(rf"(?:{_MARK}|[.*_-])+")
 #: Letters and signs set apart one by one.
 _APART = re.compile(rf"(?<![^\W_])(?<!{_SIGN}){_MARK}(?:[ .*_-]{_MARK}){{2,}}(?!{_MARK})")
 _GAPS = re.compile(r"[ .*_-]+")
@@ -117,7 +119,7 @@ def _spellings(word: str) -> str:
     """Pattern of all ways to write ``word`` with signs for letters and letters drawn out."""
     signs = lambda letter: "".join(s for s, letters in STANDS_FOR.items() if letter in letters)
     runs = ((m[1], len(m[0])) for m in re.finditer(r"(.)\1*", word))
-    return "".join(f"[{re.escape(letter + signs(letter))}]{{{n},}}" for letter, n in runs)
+    return "".join(f"[{re.escape(letter + signs(letter))}]{{{n},{n + MOST_REPEATED}}}" for letter, n in runs)
 
 
 class Restorer:
@@ -131,10 +133,12 @@ class Restorer:
     def __init__(self, model: np.ndarray, known: Iterable[str] = ()):
         self.model = model
         spelled = [(f.rstrip("-"), _spellings(f.rstrip("-")), f.endswith("-")) for f in known]
-        self.whole = [(w, re.compile(rf"{_SIGN}*{p}" + ("" if stem else rf"{_SIGN}*\Z"))) for w, p, stem in spelled]
+        around = rf"{_SIGN}{{0,{MOST_REPEATED}}}"
+        self.whole = [(w, re.compile(around + p + ("" if stem else rf"{around}\Z"))) for w, p, stem in spelled]
         self.inside = [(w, re.compile(p)) for w, p, _ in spelled]
         self.token = functools.lru_cache(maxsize=100_000)(self._token)
         self.apart = functools.lru_cache(maxsize=10_000)(self._apart)
+        self.remembered = lambda call, odd: call(odd) if len(odd) < 100 else call.__wrapped__(odd)
 
     def _read(self, odd: str) -> set[str]:
         return set(_WORDS.findall(restored(odd, self.model)))
@@ -142,7 +146,7 @@ class Restorer:
     def _token(self, token: str) -> frozenset[str]:
         """Words that a stretch without white space may hide."""
         words: set[str] = set()
-        stretches = {*_RUNS.findall(token), *(_GAPS.sub("", x) for x in _JOINED.findall(token))}
+        stretches = {*_RUNS.findall(token), *(_GAPS.sub("", x) for x in _JOINED.findall(token))} - {""}
         for odd in stretches:
             if _ODD.search(odd) and _WORDS.search(odd):
                 words |= self._read(odd)
@@ -160,8 +164,10 @@ class Restorer:
     def __call__(self, text: str | None) -> set[str]:
         low = (text or "").lower()
         words = set(_WORDS.findall(low))
-        words.update(*map(self.token, filter(_ODD.search, set(low.split()))))
-        words.update(*map(self.apart, set(_APART.findall(low))))
+        for token in filter(_ODD.search, set(low.split())):
+            words |= self.remembered(self.token, token)
+        for spaced in set(_APART.findall(low)):
+            words |= self.remembered(self.apart, spaced)
         return words
 
 
