@@ -24,6 +24,9 @@ where Spark has already partitioned the input by group.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -61,14 +64,33 @@ def agglomerate(points: np.ndarray) -> Tree:
     return agglomerate_weighted(x)
 
 
+def age_of_union(cost: float, older: tuple) -> tuple:
+    """The age (see ``agglomerate_weighted``) of a cluster whose older half has the age ``older``.
+
+    Clusters are created in the order of their costs, and of equal costs the one
+    with the older left half comes first.  Costs are rounded so that sums taken in
+    another order compare as equal.  Every cluster costs at least twice as much as
+    its older half, which keeps ages short.
+    """
+    return (float(f"{cost:.9e}"), *older)
+
+
 def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, errors: np.ndarray | None = None,
-                         keys: np.ndarray | None = None) -> Tree:
+                         ages: list[tuple] | None = None, sure: Callable | None = None,
+                         guests: np.ndarray | None = None) -> Tree:
     """Greedy tree over starting clusters given by centroid, size and squared error.
 
-    Starting cluster ``i`` has id ``i`` (or ``keys[i]`` for tie-breaking when
-    given); the returned merge table uses ids ``0 .. n-1`` for the starting
-    clusters and ``n + s`` for step ``s``.  With unit sizes and zero errors this
-    is the tree of the points themselves.
+    Starting cluster ``i`` has id ``i``, and step ``s`` creates ``n + s``.  With
+    unit sizes and zero errors this is the tree of the points themselves.
+
+    The starting clusters may themselves be the work of earlier steps.  Then
+    ``ages`` tells in which order they, and the new ones among them, were created:
+    ``(0, id)`` for points, ``age_of_union`` for the rest.
+
+    They may also be a part of all clusters.  ``sure(sizes, centroids, errors)`` is
+    the cost below which a cluster has no cheaper partner elsewhere; a pair merges
+    only if its cost is below that of both.  ``guests`` marks clusters that others
+    may prefer, but which do not merge here.
     """
     x = np.ascontiguousarray(points, dtype=np.float64)
     n, d = x.shape
@@ -88,14 +110,18 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
     size = np.ones(n, dtype=np.float64) if sizes is None else np.array(sizes, dtype=np.float64)
     cen = np.array(x.T, dtype=np.float64, order="C", copy=True)
     sse = np.zeros(n, dtype=np.float64) if errors is None else np.array(errors, dtype=np.float64)
-    # Tie-break rank of every node id: starting clusters by key, new nodes after all of them.
-    if keys is None:
-        rank = None
-    else:
-        order = np.argsort(np.asarray(keys), kind="stable")
+    # Tie-break rank of every node id; new nodes find their place between the starting clusters.
+    rank = None
+    if ages is not None:
+        ages = list(ages)
+        order = sorted(range(n), key=ages.__getitem__)
+        sorted_ages = [ages[i] for i in order]
         rank = np.empty(2 * n - 1, dtype=np.int64)
-        rank[order] = np.arange(n)
-        rank[n:] = np.arange(n, 2 * n - 1)
+        rank[order] = np.arange(1, n + 1) << 32
+    free = reach = None
+    if sure is not None:
+        free = np.ones(n, dtype=bool) if guests is None else ~np.asarray(guests, dtype=bool)
+        reach = np.array(sure(size, cen, sse), dtype=np.float64)
     best = np.full(n, np.inf)
     partner = np.full(n, -1, dtype=np.int64)
     pos = np.full(2 * n - 1, -1, dtype=np.int64)
@@ -145,11 +171,16 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
             best[slot] = best[last]
             partner[slot] = partner[last]
             pos[ids[slot]] = slot
+            if free is not None:
+                free[slot], reach[slot] = free[last], reach[last]
         cnt = last
 
-    for s in range(steps):
-        bc = best[:cnt]
+    s = 0
+    while s < steps:
+        bc = best[:cnt] if free is None else np.where(free[:cnt], best[:cnt], np.inf)
         low = bc.min()
+        if low == np.inf:
+            break
         cand = np.flatnonzero(bc <= low + _tolerance(low))
         if cand.size == 1:
             pick = cand[0]
@@ -162,8 +193,7 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
                 lo_r, hi_r = np.where(swap, rq, rp), np.where(swap, rp, rq)
                 first = np.lexsort((hi_r, lo_r))[0]
                 pick = cand[first]
-                a, b = (int(q[first]), int(p[first])) if swap[first] else (int(p[first]), int(q[first]))
-                a, b = sorted((a, b))
+                a, b = int(p[first]), int(q[first])
             else:
                 lo = np.minimum(p, q)
                 hi = np.maximum(p, q)
@@ -171,13 +201,20 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
                 pick = cand[first]
                 a, b = int(lo[first]), int(hi[first])
         cost = float(best[pick])
+        if rank is not None and rank[a] > rank[b]:
+            a, b = b, a
         sa, sb = pos[a], pos[b]
+        if free is not None and not (free[sa] and free[sb] and cost + _tolerance(cost) < min(reach[sa], reach[sb])):
+            # Costs never fall, so this cluster stays as it is until others than these are known.
+            free[pick] = False
+            continue
         k = n + s
         nk = size[sa] + size[sb]
         ck_cen = cen[:, sa] + (cen[:, sb] - cen[:, sa]) * (size[sb] / nk)
         left[s], right[s] = a, b
         out_size[s] = int(nk)
         out_cost[s] = cost
+        s += 1
 
         for slot in sorted((sa, sb), reverse=True):
             remove(int(slot))
@@ -192,6 +229,11 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         sse[slot_k] = cost
         pos[k] = slot_k
         cnt += 1
+        if free is not None:
+            free[slot_k], reach[slot_k] = True, sure(nk, ck_cen, cost)
+        if rank is not None:
+            ages.append(age_of_union(cost, ages[a]))
+            rank[k] = (bisect_left(sorted_ages, ages[k]) << 32) + s
 
         ck = costs(nk, ck_cen, cost)
         others = partner[: cnt - 1]
@@ -200,6 +242,8 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         # on a tie the older (smaller) partner id keeps priority.
         cur = best[: cnt - 1]
         better = ~stale & (ck[: cnt - 1] < cur - 1e-12 * np.abs(cur))
+        if rank is not None:
+            better |= ~stale & (ck[: cnt - 1] <= cur + 1e-12 * np.abs(cur)) & (rank[k] < rank[others])
         if better.any():
             best[: cnt - 1][better] = ck[: cnt - 1][better]
             partner[: cnt - 1][better] = k
@@ -208,7 +252,7 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         for slot in np.flatnonzero(stale):
             slot = int(slot)
             best[slot], partner[slot] = nearest(slot, costs(size[slot], cen[:, slot], sse[slot]))
-    return Tree(n, left, right, out_size, out_cost)
+    return Tree(n, left[:s], right[:s], out_size[:s], out_cost[:s])
 
 
 def cut_roots(tree: Tree, leaf_cut: str = "split") -> np.ndarray:

@@ -1,9 +1,9 @@
-"""Clustering of groups too large for one task: rounds of distributed merges.
+"""Clustering of groups too large for one task: rounds of merges within tiles.
 
 A group with millions of points cannot be loaded into one task.  The tree is
-built instead as a sequence of Spark jobs that each touch only nearby
-clusters, and only the last few thousand clusters of a group are finished by
-the in-task kernel.
+built instead as a sequence of Spark jobs that each bring nearby clusters
+together, and only the last few thousand clusters of a group are finished in
+one task.
 
 1. **Leaf ids** come from ``positions`` (a distributed sort), not a window.
 2. **Identical points** merge first, at cost zero.  The greedy order of those
@@ -11,57 +11,50 @@ the in-task kernel.
    pairing a location's items two by two and an odd last item with that
    location's first new node.  Each level is a few distributed joins and
    sorts, so a location holding a third of all rows is still spread out.
-3. **Mutual nearest neighbours.**  The linkage is reducible (adding points
-   never lowers the squared error), so a pair of clusters that are each
-   other's cheapest partner is merged by the greedy algorithm too.  Each
-   round finds every cluster's cheapest partner with a grid-blocked join:
-   clusters are bucketed into square cells on (at most) their first two
-   coordinates and only the 3 x 3 block around a cluster is searched.  A
-   partner outside that block is at least ``h`` away, so it costs at least
-   ``sse + h^2 * n / (n + 1)``; a cluster whose best candidate is cheaper than
-   that bound is certified, the others search again on a grid twice as
-   coarse.  All mutual pairs merge at once, the round's clusters are
-   written out, and the next round starts.
-4. **Hand-off.**  Once a group has at most ``max_points`` clusters, the kernel
-   finishes it inside one task, starting from the weighted clusters.
+3. **Tiles.**  Each round cuts the plane into tiles that hold equally many
+   clusters, so they are small where clusters are crowded and reach far around
+   outliers.  A task merges the clusters of a tile as the greedy algorithm would,
+   but only pairs that are certain: the linkage is reducible (adding points
+   never lowers the squared error), so two clusters that are each other's
+   cheapest partner stay so until they merge, and no cluster outside the tile
+   can be cheaper than its distance to the tile's edge allows.  The next round
+   cuts elsewhere, so that pairs near an edge have their turn.
+4. **Hand-off.**  Once a group has few enough clusters, one task finishes it.
 5. **Renumbering.**  Greedy merge costs never decrease, so the positive-cost
-   merges take ids in cost order after the zero-cost ones (a distributed sort).
+   merges take ids in the order of cost, then of their older half.
 6. **Labels** are found by pointer jumping from every node to the cut node
    above it, in ``log(depth)`` joins.
 
-The result equals the one-task kernel whenever positive merge costs are
-distinct; exact ties between positive costs are broken deterministically by
-cluster keys rather than by the sequential ids.
+Equal costs are resolved as in the one-task kernel, by the ids of the pair.
+Ids are not known until the end, but their order is: see ``age_of_union``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import saved, ship_package
+from .agglomerate import age_of_union, agglomerate_weighted
 from .ordering import positions
 
-# Keys of clusters created by rounds: (round + 1) * KEY_STEP + smallest leaf id.
-# Keys below KEY_STEP are final node ids (leaves and zero-cost merges).
-KEY_STEP = 1 << 41
-GRID_DIMS = 2
-MAX_ESCALATIONS = 64
+#: Clusters in a tile.
+TILE = 4096
 
 
 def split_by_size(df: DataFrame, group_cols, max_points: int):
     """Split rows into groups of at most ``max_points`` rows and larger groups.
 
-    The large-group key table has at most ``rows / max_points`` entries, so it is
-    broadcast.  Returns ``(small, None)`` when no group is large.
+    Returns ``(small, None)`` when no group is large.
     """
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     large_keys = sizes.where(F.col("_n") > max_points).select(*group_cols)
     if large_keys.isEmpty():
         return df, None
-    keys = F.broadcast(large_keys)
-    return df.join(keys, list(group_cols), "left_anti"), df.join(keys, list(group_cols), "left_semi")
+    return df.join(large_keys, list(group_cols), "left_anti"), df.join(large_keys, list(group_cols), "left_semi")
 
 
 def _vector(features, vector_col) -> Column:
@@ -70,16 +63,6 @@ def _vector(features, vector_col) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 
 
-def _merge_cost(na, ca, ea, nb, cb, eb) -> Column:
-    """Total squared error of the union of two clusters, as a column expression."""
-    sq = F.aggregate(F.zip_with(ca, cb, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, v: acc + v)
-    return (ea + eb) + (na * nb / (na + nb)) * sq
-
-
-def _merged_centroid(na, ca, nb, cb) -> Column:
-    return F.zip_with(ca, cb, lambda u, v: u + (v - u) * (nb / (na + nb)))
-
-
 def _save(df: DataFrame) -> DataFrame:
     """Cut the lineage of one round; the size estimate restarts from the written files."""
     return saved(df, "round")
@@ -94,7 +77,7 @@ def _collapse_identical(leaves: DataFrame, G: list[str], n_by_group: DataFrame):
 
     ``leaves`` has ``G, id, x``.  Returns ``(merges, clusters, zero_counts)``:
     merge rows ``G, node_id, left_id, right_id, size, cost`` (cost 0), the
-    clusters left at each location ``G, key, min_leaf, size, x, sse``, and the
+    clusters left at each location ``G, id, leaf, size, x, sse``, and the
     number of zero-cost merges per group.
     """
     items = leaves.select(*G, "x", F.col("id"), F.col("id").alias("min_leaf"), F.lit(1).cast("bigint").alias("size"))
@@ -123,7 +106,7 @@ def _collapse_identical(leaves: DataFrame, G: list[str], n_by_group: DataFrame):
                     "min_leaf", "size", F.lit(True).alias("_odd"))
         )
         level = _save(positions(pairs.unionByName(odd), ["left_id"], G, name="_rank"))
-        level = level.join(F.broadcast(made), G).withColumn("node_id", F.col("_base") + F.col("_rank"))
+        level = level.join(made, G).withColumn("node_id", F.col("_base") + F.col("_rank"))
         first = level.where(F.col("_r") == 0).select(
             *G, "x", F.col("node_id").alias("_first"), F.col("min_leaf").alias("_fmin"), F.col("size").alias("_fsize")
         )
@@ -150,7 +133,7 @@ def _collapse_identical(leaves: DataFrame, G: list[str], n_by_group: DataFrame):
     clusters = done[0]
     for d in done[1:]:
         clusters = clusters.unionByName(d)
-    clusters = clusters.select(*G, F.col("id").alias("key"), "min_leaf", "size", "x", F.lit(0.0).alias("sse"))
+    clusters = clusters.select(*G, "id", F.col("min_leaf").alias("leaf"), "size", "x", F.lit(0.0).alias("sse"))
     zero = n_by_group.join(made, G).select(*G, (F.col("_base") - F.col("_n")).alias("_zero"))
     schema = T.StructType([leaves.schema[g] for g in G] + [
         T.StructField("node_id", T.LongType()), T.StructField("left_id", T.LongType()),
@@ -163,123 +146,132 @@ def _collapse_identical(leaves: DataFrame, G: list[str], n_by_group: DataFrame):
 
 
 # ---------------------------------------------------------------------------
-# Mutual-nearest-neighbour rounds
-
-
-def _cells(df: DataFrame, h: Column, dims: int) -> list[Column]:
-    return [F.floor(F.element_at("x", i + 1) / h).cast("bigint").alias(f"_g{i}") for i in range(dims)]
+# Rounds of merges within tiles
 
+# A cluster is known by its smallest leaf and its size: clusters that share the leaf are nested.
+_CLUSTER = "leaf long, size long, x array<double>, sse double, age array<double>"
+_PARTS = "left_leaf long, left_size long, right_leaf long, right_size long, alive boolean"
 
-def _shift(cell: str):
-    """One-argument lambda for ``transform``: the neighbouring cell index ``cell + offset``."""
-    return lambda o: F.col(cell) + o
 
+def _tiled(active: DataFrame, G: list[str], dims: int, tile: int, shifted: bool) -> DataFrame:
+    """Add ``slab`` and ``tile``, each of equally many clusters, and the edges of both.
 
-def _nearest(active: DataFrame, G: list[str], dims: int, cell0: DataFrame) -> DataFrame:
-    """Cheapest partner of every active cluster: ``G, key, partner, cost``.
-
-    ``cell0`` gives each group's finest cell side ``_h`` and its extent ``_span``.
+    Slabs are cut along the first coordinate and tiles along the last one used.
+    A shifted round cuts in the middle of where the others do.
     """
-    found = None
-    pending = active
-    h_scale = 1.0
-    for _ in range(MAX_ESCALATIONS):
-        h = F.col("_h") * F.lit(h_scale)
-        targets = active.join(F.broadcast(cell0), G).select(
-            *G, F.col("key").alias("_tk"), F.col("size").alias("_tn"), F.col("x").alias("_tx"),
-            F.col("sse").alias("_te"), *_cells(active, h, dims)
-        )
-        offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-        queries = pending.join(F.broadcast(cell0), G).select(
-            *G, "key", "size", "x", "sse", h.alias("_hh"), (h >= F.col("_span")).alias("_all"),
-            *_cells(pending, h, dims)
-        )
-        for i in range(dims):
-            queries = queries.withColumn(f"_g{i}", F.explode(F.transform(offsets, _shift(f"_g{i}"))))
-        cand = queries.join(targets, [*G, *[f"_g{i}" for i in range(dims)]]).where(F.col("key") != F.col("_tk"))
-        cand = cand.select(
-            *G, "key", "size", "sse", "_hh", "_all", F.col("_tk").alias("partner"),
-            _merge_cost(F.col("size").cast("double"), F.col("x"), F.col("sse"),
-                        F.col("_tn").cast("double"), F.col("_tx"), F.col("_te")).alias("cost"),
+    counted = active.groupBy(*G).agg(F.count(F.lit(1)).alias("_m"))
+    tiles = F.ceil(F.col("_m") / F.lit(tile))
+    deep = F.ceil(F.col("_m") / F.ceil(F.sqrt(tiles))) if dims > 1 else F.col("_m")
+    counted = counted.select(*G, "_m", F.greatest(deep, F.lit(1)).cast("long").alias("_deep"))
+
+    def cut(rows: DataFrame, groups: list[str], axis: int, size: Column, total: Column, name: str) -> DataFrame:
+        ranked = positions(rows, [F.element_at("x", axis), "leaf", "size"], groups, name="_r")
+        shift = F.when(total > size, F.floor(size / 2)).otherwise(0) if shifted else F.lit(0)
+        ranked = ranked.withColumn(name, F.floor((F.col("_r") + shift) / size).cast("long"))
+        at = F.element_at("x", axis)
+        edges = ranked.groupBy(*groups, name).agg(
+            F.count(F.lit(1)).alias(f"_{name}_n"), F.min("_r").alias("_first"), F.max("_r").alias("_last"),
+            F.min(at).alias("_low"), F.max(at).alias("_high"),
+            F.first(total).alias("_total"),
+        ).select(
+            *groups, name, f"_{name}_n", F.when(F.col("_first") > 0, F.col("_low")).otherwise(float("-inf")).alias(f"_{name}_low"),
+            F.when(F.col("_last") < F.col("_total") - 1, F.col("_high")).otherwise(float("inf")).alias(f"_{name}_high"),
         )
-        best = cand.groupBy(*G, "key").agg(
-            F.min(F.struct("cost", "partner")).alias("_b"), F.first("size").alias("size"),
-            F.first("sse").alias("sse"), F.first("_hh").alias("_hh"), F.first("_all").alias("_all"),
-        )
-        bound = F.col("sse") + F.col("_hh") * F.col("_hh") * F.col("size") / (F.col("size") + F.lit(1.0))
-        best = _save(best.withColumn("_ok", F.col("_all") | (F.col("_b.cost") < bound)))
-        ok = best.where("_ok").select(*G, "key", F.col("_b.partner").alias("partner"), F.col("_b.cost").alias("cost"))
-        found = ok if found is None else found.unionByName(ok)
-        pending = pending.join(best.where("_ok").select(*G, "key"), [*G, "key"], "left_anti")
-        pending = _save(pending)
-        if pending.isEmpty():
-            return found
-        h_scale *= 2.0
-    raise RuntimeError("nearest-neighbour search did not converge")
-
-
-def _round(active: DataFrame, G: list[str], dims: int, cell0: DataFrame, rnd: int):
-    """One round: merge all mutual nearest pairs.  Returns ``(active, merges)``."""
-    nn = _save(_nearest(active, G, dims, cell0))
-    other = nn.select(*G, F.col("key").alias("partner"), F.col("partner").alias("_back"))
-    mutual = nn.join(other, [*G, "partner"]).where((F.col("_back") == F.col("key")) & (F.col("key") < F.col("partner")))
-    a = active.select(*G, "key", F.col("min_leaf").alias("_am"), F.col("size").alias("_an"), F.col("x").alias("_ax"),
-                      F.col("sse").alias("_ae"))
-    b = active.select(*G, F.col("key").alias("partner"), F.col("min_leaf").alias("_bm"), F.col("size").alias("_bn"),
-                      F.col("x").alias("_bx"), F.col("sse").alias("_be"))
-    pairs = mutual.select(*G, "key", "partner", "cost").join(a, [*G, "key"]).join(b, [*G, "partner"])
-    na, nb = F.col("_an").cast("double"), F.col("_bn").cast("double")
-    new = pairs.select(
-        *G,
-        (F.lit(rnd + 1) * F.lit(KEY_STEP) + F.least("_am", "_bm")).alias("key"),
-        F.least("_am", "_bm").alias("min_leaf"),
-        (F.col("_an") + F.col("_bn")).alias("size"),
-        _merged_centroid(na, F.col("_ax"), nb, F.col("_bx")).alias("x"),
-        F.col("cost").alias("sse"),
-        F.col("key").alias("left_key"), F.col("partner").alias("right_key"),
-    )
-    new = _save(new)
-    gone = new.select(*G, F.col("left_key").alias("key")).unionByName(new.select(*G, F.col("right_key").alias("key")))
-    rest = active.join(gone, [*G, "key"], "left_anti")
-    merges = new.select(*G, "key", "left_key", "right_key", "size", F.col("sse").alias("cost"))
-    return _save(rest.unionByName(new.select(*rest.columns))), merges
+        return ranked.drop("_r").join(edges, [*groups, name])
 
+    rows = active.join(counted, G)
+    rows = cut(rows, G, 1, F.col("_deep"), F.col("_m"), "slab")
+    return cut(rows, [*G, "slab"], dims, F.lit(tile), F.col("_slab_n"), "tile").drop("_m", "_deep", "_slab_n", "_tile_n")
 
-def _finish(active: DataFrame, G: list[str], rnd: int) -> DataFrame:
-    """Finish every group's remaining clusters with the in-task kernel."""
-    import numpy as np
-    import pandas as pd
 
-    from .agglomerate import agglomerate_weighted
+def _with_guests(tiled: DataFrame, G: list[str], tile: int) -> DataFrame:
+    """Add ``least``, the smallest size of clusters elsewhere, and send the few that are smaller to all tiles.
 
-    ship_package(active.sparkSession)
-    schema = T.StructType([active.schema[g] for g in G] + [
-        T.StructField("key", T.LongType()), T.StructField("left_key", T.LongType()),
-        T.StructField("right_key", T.LongType()), T.StructField("size", T.LongType()),
-        T.StructField("cost", T.DoubleType())])
-    base = (rnd + 1) * KEY_STEP
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("key", ignore_index=True)
-        x = np.asarray([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
-        tree = agglomerate_weighted(x, pdf["size"].to_numpy(np.float64), pdf["sse"].to_numpy(np.float64),
-                                    keys=pdf["key"].to_numpy())
-        n = len(pdf)
-        keys = np.empty(2 * n - 1, dtype=np.int64)
-        mins = np.empty(2 * n - 1, dtype=np.int64)
-        keys[:n] = pdf["key"].to_numpy(np.int64)
-        mins[:n] = pdf["min_leaf"].to_numpy(np.int64)
-        for s in range(n - 1):
-            mins[n + s] = min(mins[tree.left[s]], mins[tree.right[s]])
-            keys[n + s] = base + s * KEY_STEP + mins[n + s]
-        out = pd.DataFrame({"key": keys[n:], "left_key": keys[tree.left], "right_key": keys[tree.right],
-                            "size": tree.size, "cost": tree.cost})
+    A lone point far away would otherwise keep heavy clusters from being certain.
+    The smaller ones are a quarter of a tile at most, so they add a quarter to the rows.
+    """
+    power = F.floor(F.log2("size")).cast("int")
+    sizes = tiled.groupBy(*G, power.alias("_p")).agg(F.count(F.lit(1)).alias("_k"))
+    below = sizes.alias("a").join(sizes.select(*[F.col(g).alias(f"_{g}") for g in G], F.col("_p").alias("_q"), F.col("_k").alias("_j")),
+                                  [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in G] + [F.col("_q") <= F.col("_p")])
+    below = below.groupBy(*G, "_p").agg(F.sum("_j").alias("_below"))
+    few = F.when(F.col("_below") <= tile // 4, F.pow(F.lit(2.0), F.col("_p") + 1)).otherwise(1.0)
+    least = below.groupBy(*G).agg(F.max(few).alias("least"))
+    rows = tiled.join(least, G).withColumn("guest", F.lit(False))
+    edges = ["slab", "tile", *(f"_{n}_{e}" for n in ("slab", "tile") for e in ("low", "high"))]
+    places = rows.select(*G, *edges).distinct()
+    small = rows.where(F.col("size") < F.col("least")).drop(*edges[2:]).withColumnsRenamed({"slab": "_slab", "tile": "_tile"})
+    guests = small.join(places, G).where("slab <> _slab or tile <> _tile").drop("_slab", "_tile").withColumn("guest", F.lit(True))
+    return rows.unionByName(guests)
+
+
+def _merged(rows: DataFrame, G: list[str], within: list[str], dims: int) -> DataFrame:
+    """Merge the clusters of each group of ``within`` as far as is certain.
+
+    Returns the clusters that are left and those made on the way, with their halves.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    schema = T.StructType([rows.schema[g] for g in G] + T._parse_datatype_string(f"{_CLUSTER}, {_PARTS}").fields)
+    bounded = "guest" in rows.columns
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
+        ages = [tuple(a) for a in pdf["age"]]
+        sizes, errors = pdf["size"].to_numpy(np.float64), pdf["sse"].to_numpy(np.float64)
+        sure = guests = None
+        if bounded:
+            edges = [(axis, pdf[f"_{name}_low"].iloc[0], pdf[f"_{name}_high"].iloc[0])
+                     for axis, name in ((0, "slab"), (dims - 1, "tile"))]
+            least, guests = float(pdf["least"].iloc[0]), pdf["guest"].to_numpy(bool)
+
+            def sure(n, centre, error):
+                away = np.minimum.reduce([np.minimum(centre[i] - low, high - centre[i]) for i, low, high in edges])
+                return error + (1 - 1e-9) * n * least / (n + least) * np.maximum(away, 0.0) ** 2
+
+        tree = agglomerate_weighted(x, sizes, errors, ages, sure, guests)
+        n, steps = tree.n, len(tree.left)
+        leaf = np.concatenate([pdf["leaf"].to_numpy(np.int64), np.zeros(steps, np.int64)])
+        size = np.concatenate([pdf["size"].to_numpy(np.int64), tree.size])
+        centre, alive = [*x, *[None] * steps], np.ones(n + steps, dtype=bool)
+        for s, (a, b) in enumerate(zip(tree.left.tolist(), tree.right.tolist())):
+            leaf[n + s] = min(leaf[a], leaf[b])
+            centre[n + s] = centre[a] + (centre[b] - centre[a]) * (size[b] / size[n + s])
+            ages.append(age_of_union(float(tree.cost[s]), ages[a]))
+            alive[[a, b]] = False
+        if guests is not None:
+            alive[:n] &= ~guests
+        made = np.arange(n + steps) >= n
+        halves = {name: pd.array([pd.NA] * n + values[of].tolist(), dtype="Int64") for name, values, of in (
+            ("left_leaf", leaf, tree.left), ("left_size", size, tree.left),
+            ("right_leaf", leaf, tree.right), ("right_size", size, tree.right))}
+        out = pd.DataFrame({"leaf": leaf, "size": size, "x": centre, "sse": np.concatenate([errors, tree.cost]),
+                            "age": [list(a) for a in ages], **halves, "alive": alive})
         for g in reversed(G):
             out.insert(0, g, pdf[g].iloc[0])
-        return out
+        return out[alive | made]
 
-    parts = int(active.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return active.repartition(parts, *G).groupBy(*G).applyInPandas(finish, schema)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *within).groupBy(*within).applyInPandas(merge, schema)
+
+
+def _equal_costs(merges: DataFrame, G: list[str]) -> DataFrame:
+    """Replace ``sse`` by one value for costs that differ by rounding only, as ``order``."""
+    costs = merges.select(*G, "sse").distinct()
+    ranked = saved(positions(costs, ["sse"], G, name="_r"), "costs")
+    before = ranked.select(*G, (F.col("_r") + 1).alias("_r"), F.col("sse").alias("lower"))
+    near = ranked.join(before, [*G, "_r"]).where(F.col("sse") <= F.col("lower") * (1 + 1e-12)).select(*G, "sse", "lower")
+    near = saved(near, "near")
+    if near.isEmpty():
+        return merges.withColumn("order", F.col("sse"))
+    while True:
+        # Each value points to a lower one; follow the pointers to the lowest.
+        lower = near.select(*G, F.col("sse").alias("lower"), F.col("lower").alias("lowest"))
+        linked = saved(near.join(lower, [*G, "lower"], "left"), "near")
+        near = linked.select(*G, "sse", F.coalesce("lowest", "lower").alias("lower"))
+        if linked.where("lowest is not null").isEmpty():
+            break
+    return merges.join(near, [*G, "sse"], "left").withColumn("order", F.coalesce("lower", "sse")).drop("lower")
 
 
 # ---------------------------------------------------------------------------
@@ -289,62 +281,50 @@ def _finish(active: DataFrame, G: list[str], rnd: int) -> DataFrame:
 def _tree(large: DataFrame, G: list[str], order_cols, features, vector_col, max_points: int):
     """Leaf table and final merge table of every large group."""
     pts = large.withColumn("x", _vector(features, vector_col))
-    pts = _save(positions(pts, list(order_cols), G, name="_leaf"))
-    n_by_group = _save(pts.groupBy(*G).agg(F.count(F.lit(1)).alias("_n")))
+    pts = saved(positions(pts, list(order_cols), G, name="_leaf"), "points")
+    n_by_group = saved(pts.groupBy(*G).agg(F.count(F.lit(1)).alias("_n")), "sizes")
     leaves = pts.select(*G, F.col("_leaf").alias("id"), "x")
-    zero, active, zero_counts = _collapse_identical(leaves, G, n_by_group)
-    active = _save(active)
-
-    dims = min(GRID_DIMS, len(features) if vector_col is None else GRID_DIMS)
-    stats = active.groupBy(*G).agg(
-        F.count(F.lit(1)).alias("_m"),
-        *[F.min(F.element_at("x", i + 1)).alias(f"_lo{i}") for i in range(dims)],
-        *[F.max(F.element_at("x", i + 1)).alias(f"_hi{i}") for i in range(dims)],
-    )
-    span = F.greatest(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(dims)], F.lit(1e-300))
-    area = F.lit(1.0)
-    for i in range(dims):
-        area = area * F.greatest(F.col(f"_hi{i}") - F.col(f"_lo{i}"), span * 1e-6)
-    # Finest grid: about two clusters per occupied cell on a uniform spread.
-    cell0 = _save(stats.select(*G, F.pow(area * 2.0 / F.col("_m"), 1.0 / dims).alias("_h"), (span * 2.0).alias("_span")))
+    zero, start, zero_counts = _collapse_identical(leaves, G, n_by_group)
+    start = saved(start, "clusters")
+    dims = 1 if vector_col is None and len(features) == 1 else 2
+    cluster = [*G, "leaf", "size", "x", "sse", "age"]
+    active = start.withColumn("age", F.array(F.lit(0.0), F.col("id").cast("double"))).select(*cluster)
 
-    merges = []
-    rnd = 0
+    merges, tile, shifted = [], min(TILE, max_points), False
     while True:
         sizes = active.groupBy(*G).agg(F.count(F.lit(1)).alias("_m"))
-        big = sizes.where(F.col("_m") > max_points).select(*G)
-        if big.isEmpty():
+        big = saved(sizes.where(F.col("_m") > max_points), "large")
+        left = big.agg(F.sum("_m")).first()[0]
+        if not left:
             break
-        working = active.join(F.broadcast(big), G, "left_semi")
-        resting = active.join(F.broadcast(big), G, "left_anti")
-        working, made = _round(working, G, dims, cell0, rnd)
+        working = active.join(big.select(*G), G, "left_semi")
+        resting = active.join(big.select(*G), G, "left_anti")
+        tiles = _with_guests(_tiled(working, G, dims, tile, shifted), G, tile)
+        done = saved(_merged(tiles, G, [*G, "slab", "tile"], dims), "merged")
+        made = done.where("left_leaf is not null")
         merges.append(made)
-        active = _save(resting.unionByName(working))
-        rnd += 1
-    merges.append(_finish(active, G, rnd))
+        active = saved(resting.unionByName(done.where("alive").select(*cluster)), "clusters")
+        if made.count() < left / 10:
+            tile *= 2
+        shifted = not shifted
+    merges.append(saved(_merged(active, G, G, dims), "merged").where("left_leaf is not null"))
     positive = merges[0]
     for m in merges[1:]:
         positive = positive.unionByName(m)
 
     # Positive-cost merges take ids in cost order after the zero-cost ones.
-    first_id = n_by_group.join(zero_counts, G).select(*G, (F.col("_n") + F.col("_zero")).alias("_first"), "_n")
-    ranked = _save(positions(positive, ["cost", "key"], G, name="_rank"))
-    ranked = ranked.join(F.broadcast(first_id), G).withColumn("node_id", F.col("_first") + F.col("_rank"))
-    ids = ranked.select(*G, "key", F.col("node_id").alias("_id"))
-
-    def final(col: str) -> Column:
-        return F.when(F.col(col) < F.lit(KEY_STEP), F.col(col)).otherwise(F.col(f"{col}_id"))
-
-    lk = ids.select(*G, F.col("key").alias("left_key"), F.col("_id").alias("left_key_id"))
-    rk = ids.select(*G, F.col("key").alias("right_key"), F.col("_id").alias("right_key_id"))
-    renamed = ranked.join(lk, [*G, "left_key"], "left").join(rk, [*G, "right_key"], "left")
+    first_id = n_by_group.join(zero_counts, G).select(*G, (F.col("_n") + F.col("_zero")).alias("_first"))
+    older = F.slice("age", F.lit(2), F.size("age"))
+    ranked = positions(_equal_costs(positive, G).withColumn("_older", older), ["order", "_older"], G, name="_rank")
+    ranked = saved(ranked.join(first_id, G).withColumn("node_id", F.col("_first") + F.col("_rank")), "ranked")
+    ids = start.select(*G, "leaf", "size", "id").unionByName(ranked.select(*G, "leaf", "size", F.col("node_id").alias("id")))
+    half = lambda side: ids.select(*G, F.col("leaf").alias(f"{side}_leaf"), F.col("size").alias(f"{side}_size"), F.col("id").alias(f"_{side}"))
+    renamed = ranked.join(half("left"), [*G, "left_leaf", "left_size"]).join(half("right"), [*G, "right_leaf", "right_size"])
     positive_rows = renamed.select(
-        *G, "node_id", F.least(final("left_key"), final("right_key")).alias("left_id"),
-        F.greatest(final("left_key"), final("right_key")).alias("right_id"),
-        F.col("size").cast("bigint").alias("size"), "cost",
+        *G, "node_id", F.least("_left", "_right").alias("left_id"), F.greatest("_left", "_right").alias("right_id"),
+        "size", F.col("sse").alias("cost"),
     )
-    table = _save(zero.unionByName(positive_rows))
-    return pts, table, n_by_group
+    return pts, saved(zero.unionByName(positive_rows), "tree"), n_by_group
 
 
 def dendrogram_large_groups(large: DataFrame, group_cols, order_cols, features, vector_col=None,
@@ -354,12 +334,11 @@ def dendrogram_large_groups(large: DataFrame, group_cols, order_cols, features,
     return table
 
 
-def _cut_labels(table: DataFrame, n_by_group: DataFrame, G: list[str], leaf_cut: str) -> DataFrame:
+def cut_labels(table: DataFrame, n_by_group: DataFrame, G: list[str], leaf_cut: str) -> DataFrame:
     """Label of every cut root: ``G, node_id, label``."""
     root = table.join(n_by_group, G).where(F.col("node_id") == 2 * F.col("_n") - 2).select(
         *G, "_n", F.col("left_id").alias("_t"), F.col("right_id").alias("_other")
     )
-    root = F.broadcast(root)
     first = root.select(*G, F.col("_t").alias("node_id"), F.lit(0).alias("label"))
     split_other = root.where((F.col("_t") < F.col("_n")) & F.lit(leaf_cut == "split")).select(
         *G, F.col("_other").alias("node_id"), F.lit(1).alias("label")
@@ -412,7 +391,7 @@ def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vec
     """Label every row of the large groups; same output as the one-task path."""
     G = list(group_cols)
     pts, table, n_by_group = _tree(large, G, order_cols, features, vector_col, max_points)
-    roots = _cut_labels(table, n_by_group, G, leaf_cut)
+    roots = cut_labels(table, n_by_group, G, leaf_cut)
     labels = _leaf_labels(table, roots, G).unionByName(roots).distinct()
     out = pts.join(labels.withColumnRenamed("node_id", "_leaf"), [*G, "_leaf"])
     keep = list(keep_cols) if keep_cols is not None else [c for c in large.columns]

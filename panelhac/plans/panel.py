@@ -118,6 +118,13 @@ def cluster_reference_cut(spark: SparkSession, base: str) -> DataFrame:
     return label_points(panel_points(spark, base), leaf_cut="reference")
 
 
+def pooled_panel_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """All area-years of the job's years as one group, so that a label means the same in every year."""
+    points = panel_points(spark, base).where(F.col("year").between(*JOB_YEARS)).withColumn("pool", F.lit(0))
+    order = ["country", "year", "index", "co2", "gdp"]
+    return clustering.cluster_groups(points, "pool", order, FEATURES, keep_cols=LABELLED_COLUMNS[:-1])
+
+
 def job_rows(points: DataFrame, years=JOB_YEARS) -> DataFrame:
     """The clustering job's labelled rows: years in range, clustered per year."""
     kept = points.where(F.col("year").between(*years))

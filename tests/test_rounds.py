@@ -4,8 +4,9 @@ one-task kernel (forced by a low size threshold)."""
 import random
 
 import numpy as np
+import pytest
 
-from panelhac.operators import clustering
+from panelhac.operators import clustering, rounds
 
 
 def _frame(spark, rows):
@@ -56,3 +57,36 @@ def test_rounds_with_many_features(spark):
     a = clustering.cluster_groups(df, "g", ["k"], vector_col="v", max_group_points=None).toPandas()
     b = clustering.cluster_groups(df, "g", ["k"], vector_col="v", max_group_points=24).toPandas()
     assert sorted(zip(a.k, a.label)) == sorted(zip(b.k, b.label))
+
+
+def _equal_distances(kind):
+    """Made-up points on grids, where most merge costs are tied."""
+    if kind == "square":
+        return [(i % 9 * 1.0, i // 9 * 1.0) for i in range(81)]
+    if kind == "tenths":
+        return [(i % 12 * 0.1, i // 12 * 0.3) for i in range(96)]
+    return [(i * 0.1, 0.0) for i in range(70)]
+
+
+@pytest.mark.parametrize("kind", ["square", "tenths", "line"])
+def test_equal_distances_give_one_tree(spark, monkeypatch, kind):
+    monkeypatch.setattr(rounds, "TILE", 16)
+    points = _equal_distances(kind)
+    order = random.Random(5).sample(range(len(points)), len(points))
+    df = _frame(spark, [("g", k, *points[i]) for k, i in enumerate(order)])
+    args = ("g", ["k"], ["a", "b"] if kind != "line" else ["a"])
+    one = clustering.dendrogram(df, *args, max_group_points=None).toPandas()
+    many = clustering.dendrogram(df, *args, max_group_points=24).toPandas()
+    cols = ["node_id", "left_id", "right_id", "size"]
+    assert _sorted(one, ["node_id"])[cols].values.tolist() == _sorted(many, ["node_id"])[cols].values.tolist()
+
+
+def test_outliers_do_not_hold_up_crowded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(rounds, "TILE", 64)
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(500, 2)) * 1e-3, [[1e6, 0], [0, -1e6], [5.0, 5.0]], rng.normal(size=(100, 2))])
+    df = _frame(spark, [("g", k, *map(float, p)) for k, p in enumerate(x)])
+    one = clustering.dendrogram(df, "g", ["k"], ["a", "b"], max_group_points=None).toPandas()
+    many = clustering.dendrogram(df, "g", ["k"], ["a", "b"], max_group_points=100).toPandas()
+    cols = ["node_id", "left_id", "right_id", "size"]
+    assert _sorted(one, ["node_id"])[cols].values.tolist() == _sorted(many, ["node_id"])[cols].values.tolist()
