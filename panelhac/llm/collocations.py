@@ -1,6 +1,6 @@
 """Phrases whose words belong together, counted with an FM-index per shard of texts.
 
-Texts are cut into pieces at punctuation, and a few million words of pieces make a
+Texts are cut into pieces at punctuation, and a million words or so of pieces make a
 shard.  Its index is the Burrows-Wheeler transform of the word ids, sorted as deep
 as the longest phrase.  All places where a phrase begins are an interval there.
 One step to the left extends the intervals of all phrases at once by every word
@@ -130,7 +130,7 @@ def _pair_hashes(shard: Shard, groups: list[str], pairs: np.ndarray) -> np.ndarr
 
 def phrase_counts(
     docs: DataFrame, least: int = 30, longest: int = 4, text_col: str = "text", group_col: str = "lang",
-    no_group: str = "und", shard_words: int = 3_000_000,
+    no_group: str = "und", shard_words: int = 1_500_000,
 ) -> DataFrame:
     """How often each word and each phrase up to ``longest`` words occurs: ``lang``, ``phrase``, ``n``.
 
@@ -172,8 +172,10 @@ def phrase_counts(
                     [pa.array(np.full(len(places), number)), pa.array(hashes), pa.array(counts)], ["shard", "pair", "n"]
                 )
 
-    seen = saved(shards.mapInArrow(pairs, "shard long, pair long, n long"), "pairs")
-    frequent = seen.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair")
+    # The sum goes back to every shard that has the pair.
+    everywhere = F.sum("n").over(Window.partitionBy("pair"))
+    known = shards.mapInArrow(pairs, "shard long, pair long, n long").withColumn("all", everywhere)
+    known = known.where(F.col("all") >= least).select("shard", "pair")
 
     def phrases(shard: pa.Table, frequent: pa.Table) -> pa.Table:
         if not shard.num_rows:
@@ -208,7 +210,6 @@ def phrase_counts(
             "n": pa.array(np.concatenate(sums)),
         })
 
-    known = seen.join(frequent, "pair").select("shard", "pair")
     counted = shards.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(phrases, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
