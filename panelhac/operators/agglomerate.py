@@ -290,63 +290,3 @@ def leaf_labels(tree: Tree, roots: np.ndarray) -> np.ndarray:
                 if label[child] < 0:
                     label[child] = lab
     return label[:n]
-
-
-def node_sizes(tree: Tree) -> np.ndarray:
-    """Points below every node, leaves included."""
-    sizes = np.ones(2 * tree.n - 1 if tree.n else 0, dtype=np.int64)
-    sizes[tree.n:] = tree.size
-    return sizes
-
-
-def members(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-    """``(node_id, member_id)`` pairs: every node with every leaf below it."""
-    n = tree.n
-    if n == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    parent = np.full(2 * n - 1, -1, dtype=np.int64)
-    parent[tree.left] = np.arange(n, 2 * n - 1)
-    parent[tree.right] = np.arange(n, 2 * n - 1)
-    # Walk all leaves upwards together; each pass emits one ancestor per live leaf.
-    nodes, mems = [np.arange(n)], [np.arange(n)]
-    cur = np.arange(n)
-    leaf = np.arange(n)
-    while True:
-        cur = parent[cur]
-        live = cur >= 0
-        if not live.any():
-            break
-        cur, leaf = cur[live], leaf[live]
-        nodes.append(cur)
-        mems.append(leaf)
-    return np.concatenate(nodes), np.concatenate(mems)
-
-
-def first_merge(points: np.ndarray):
-    """The greedy tree's first merge without building the rest: ``(left, right, cost)``.
-
-    It is the closest pair of points (cost is half the squared distance),
-    ties to the smaller left, then right, id.  Computed in row blocks so
-    memory stays at ``block * n``.  Returns ``None`` for fewer than two points.
-    """
-    x = np.ascontiguousarray(points, dtype=np.float64)
-    n = x.shape[0]
-    if n < 2:
-        return None
-    block = max(1, min(n, 4_000_000 // max(n, 1)))
-    best = None
-    for start in range(0, n, block):
-        stop = min(n, start + block)
-        sq = np.zeros((stop - start, n))
-        for j in range(x.shape[1]):
-            diff = x[start:stop, j, None] - x[None, :, j]
-            sq += diff * diff
-        cost = 0.5 * sq
-        # Only pairs with right > left.
-        cost[np.arange(stop - start)[:, None] >= (np.arange(n)[None, :] - start)] = np.inf
-        low = cost.min()
-        if best is None or low < best[2] - _tolerance(best[2]):
-            tie = cost <= low + _tolerance(low)
-            r, c = np.nonzero(tie)
-            best = (int(start + r[0]), int(c[0]), float(low))
-    return best

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
-from .agglomerate import agglomerate, cut_roots, leaf_labels, members, node_sizes
+from ..session import saved, ship_package
+from . import trees
+from .agglomerate import agglomerate, cut_roots, leaf_labels
 
 DEFAULT_MAX_GROUP_POINTS = 20_000
 
@@ -39,15 +40,6 @@ MERGE_FIELDS = [
     T.StructField("size", T.LongType(), False),
     T.StructField("cost", T.DoubleType(), False),
 ]
-CUT_FIELDS = [
-    T.StructField("label", T.IntegerType(), False),
-    T.StructField("node_id", T.LongType(), False),
-    T.StructField("size", T.LongType(), False),
-]
-MEMBER_FIELDS = [
-    T.StructField("node_id", T.LongType(), False),
-    T.StructField("member_id", T.LongType(), False),
-]
 
 
 def _as_list(cols) -> list[str]:
@@ -192,18 +184,10 @@ def dendrogram(
     return _grouped(df, group_cols, needed, merges, schema)
 
 
-def tree_from_merges(merges: pd.DataFrame, n: int):
-    """Rebuild a kernel ``Tree`` from merge rows of one group."""
-    from .agglomerate import Tree
-
-    m = merges.sort_values("node_id")
-    return Tree(
-        n,
-        m["left_id"].to_numpy(np.int64),
-        m["right_id"].to_numpy(np.int64),
-        m["size"].to_numpy(np.int64),
-        m["cost"].to_numpy(np.float64),
-    )
+def _saved_tree(df: DataFrame, group_cols, order_cols, features, vector_col, max_group_points):
+    """The merge table and the number of points of every group."""
+    tree = saved(dendrogram(df, group_cols, order_cols, features, vector_col=vector_col, max_group_points=max_group_points), "tree")
+    return tree, saved(group_sizes(df, group_cols, "_n"), "sizes")
 
 
 def auto_cut(
@@ -214,29 +198,12 @@ def auto_cut(
     *,
     vector_col: str | None = None,
     leaf_cut: str = "split",
+    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
 ) -> DataFrame:
     """One row per group and label: group keys, ``label, node_id, size``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
-    schema = T.StructType(_group_fields(df, group_cols) + CUT_FIELDS)
-    needed = _needed(group_cols, order_cols, features, vector_col)
-
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = {c: pdf[c].iloc[0] for c in group_cols}
-        _, x = _sorted_points(pdf, order_cols, features, vector_col)
-        tree = agglomerate(x)
-        roots = cut_roots(tree, leaf_cut)
-        out = pd.DataFrame(
-            {
-                "label": np.arange(roots.size, dtype=np.int32),
-                "node_id": roots,
-                "size": node_sizes(tree)[roots] if tree.n else roots,
-            }
-        )
-        for c in reversed(group_cols):
-            out.insert(0, c, keys[c])
-        return out
-
-    return _grouped(df, group_cols, needed, cut, schema)
+    tree, sizes = _saved_tree(df, group_cols, order_cols, features, vector_col, max_group_points)
+    return trees.cut_nodes(tree, sizes, group_cols, leaf_cut)
 
 
 def node_members(
@@ -246,22 +213,27 @@ def node_members(
     features: Sequence[str] | None = None,
     *,
     vector_col: str | None = None,
+    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
 ) -> DataFrame:
     """One row per tree node and leaf below it: group keys, ``node_id, member_id``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
-    schema = T.StructType(_group_fields(df, group_cols) + MEMBER_FIELDS)
-    needed = _needed(group_cols, order_cols, features, vector_col)
+    tree, sizes = _saved_tree(df, group_cols, order_cols, features, vector_col, max_group_points)
+    return trees.members(saved(trees.node_intervals(tree, sizes, group_cols), "intervals"), sizes, group_cols)
 
-    def expand(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = {c: pdf[c].iloc[0] for c in group_cols}
-        _, x = _sorted_points(pdf, order_cols, features, vector_col)
-        node, member = members(agglomerate(x))
-        out = pd.DataFrame({"node_id": node.astype(np.int64), "member_id": member.astype(np.int64)})
-        for c in reversed(group_cols):
-            out.insert(0, c, keys[c])
-        return out
 
-    return _grouped(df, group_cols, needed, expand, schema)
+def error_curve(
+    df: DataFrame,
+    group_cols: Sequence[str] | str,
+    order_cols: Sequence[str] | str,
+    features: Sequence[str] | None = None,
+    *,
+    vector_col: str | None = None,
+    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+) -> DataFrame:
+    """The error left at every number of clusters: group keys, ``k, sse, chosen``."""
+    group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
+    tree, sizes = _saved_tree(df, group_cols, order_cols, features, vector_col, max_group_points)
+    return trees.error_curve(tree, sizes, group_cols)
 
 
 def group_sizes(df: DataFrame, group_cols: Sequence[str] | str, name: str = "n_rows") -> DataFrame:

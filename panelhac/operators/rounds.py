@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from ..session import saved, ship_package
 from .agglomerate import age_of_union, agglomerate_weighted
 from .ordering import positions
+from .trees import cut_labels, leaf_labels
 
 #: Clusters in a tile.
 TILE = 4096
@@ -334,65 +335,13 @@ def dendrogram_large_groups(large: DataFrame, group_cols, order_cols, features,
     return table
 
 
-def cut_labels(table: DataFrame, n_by_group: DataFrame, G: list[str], leaf_cut: str) -> DataFrame:
-    """Label of every cut root: ``G, node_id, label``."""
-    root = table.join(n_by_group, G).where(F.col("node_id") == 2 * F.col("_n") - 2).select(
-        *G, "_n", F.col("left_id").alias("_t"), F.col("right_id").alias("_other")
-    )
-    first = root.select(*G, F.col("_t").alias("node_id"), F.lit(0).alias("label"))
-    split_other = root.where((F.col("_t") < F.col("_n")) & F.lit(leaf_cut == "split")).select(
-        *G, F.col("_other").alias("node_id"), F.lit(1).alias("label")
-    )
-    parents = table.join(root, G).where(
-        (F.col("node_id") > F.col("_t")) & ~((F.col("_t") < F.col("_n")) & F.lit(leaf_cut == "split"))
-    )
-    kids = parents.select(
-        *G, "node_id", "_t",
-        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left_id").alias("child")),
-                          F.struct(F.lit(1).alias("side"), F.col("right_id").alias("child")))).alias("_k"),
-    ).where(F.col("_k.child") < F.col("_t"))
-    kids = kids.select(*G, F.col("node_id").alias("_parent"), F.col("_k.side").alias("_side"),
-                       F.col("_k.child").alias("node_id"))
-    ranked = positions(kids, ["_parent", "_side"], G, name="_pos")
-    rest = ranked.select(*G, "node_id", (F.col("_pos") + 1).cast("int").alias("label"))
-    # A one-point group has no merge rows: its only point is label 0.
-    single = n_by_group.where(F.col("_n") == 1).select(*G, F.lit(0).cast("bigint").alias("node_id"),
-                                                       F.lit(0).alias("label"))
-    return first.unionByName(split_other).unionByName(rest).unionByName(single)
-
-
-def _leaf_labels(table: DataFrame, roots: DataFrame, G: list[str]) -> DataFrame:
-    """Label of every node below a cut root, by pointer jumping: ``G, node_id, label``."""
-    edges = table.select(*G, F.col("left_id").alias("node_id"), F.col("node_id").alias("_up")).unionByName(
-        table.select(*G, F.col("right_id").alias("node_id"), F.col("node_id").alias("_up"))
-    )
-    tops = table.select(*G, "node_id").join(edges.select(*G, "node_id"), [*G, "node_id"], "left_anti")
-    nodes = edges.unionByName(tops.select(*G, "node_id", F.lit(None).cast("bigint").alias("_up")))
-    state = nodes.join(roots, [*G, "node_id"], "left").select(
-        *G, "node_id", F.when(F.col("label").isNull(), F.col("_up")).alias("_up"), "label"
-    )
-    state = _save(state)
-    while True:
-        open_ = state.where(F.col("label").isNull() & F.col("_up").isNotNull())
-        if open_.isEmpty():
-            return state.where(F.col("label").isNotNull()).select(*G, "node_id", "label")
-        hop = state.select(*G, F.col("node_id").alias("_up"), F.col("_up").alias("_up2"), F.col("label").alias("_l2"))
-        state = _save(
-            state.join(hop, [*G, "_up"], "left").select(
-                *G, "node_id",
-                F.when(F.col("label").isNull() & F.col("_l2").isNull(), F.col("_up2")).alias("_up"),
-                F.coalesce(F.col("label"), F.col("_l2")).alias("label"),
-            )
-        )
-
-
 def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vector_col=None, label_col="label",
                          leaf_cut="split", keep_cols=None, row_id_col=None, max_points: int = 20_000) -> DataFrame:
     """Label every row of the large groups; same output as the one-task path."""
     G = list(group_cols)
     pts, table, n_by_group = _tree(large, G, order_cols, features, vector_col, max_points)
     roots = cut_labels(table, n_by_group, G, leaf_cut)
-    labels = _leaf_labels(table, roots, G).unionByName(roots).distinct()
+    labels = leaf_labels(table, roots, G).unionByName(roots).distinct()
     out = pts.join(labels.withColumnRenamed("node_id", "_leaf"), [*G, "_leaf"])
     keep = list(keep_cols) if keep_cols is not None else [c for c in large.columns]
     cols = [*keep, F.col("label").cast("int").alias(label_col)]

@@ -8,17 +8,17 @@ ordered by country (code point), index, co2 and gdp; features are
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import clustering, lookup, report
-from ..operators.agglomerate import first_merge
+from ..operators import clustering, lookup, report, tracks
+from ..operators.closest import closest_pairs
 from ..operators.ordering import positions
-from ..session import saved, scratch_path, ship_package, table_path
-from ..sources import panel_text, results
+from ..operators.revisions import revised_values
+from ..session import saved, scratch_path, table_path
+from ..sources import panel_text, releases, results
 from .tables import panel_lines, panel_points, table
 
 POINT_ORDER = ["country", "index", "co2", "gdp"]
@@ -64,37 +64,6 @@ def auto_cut(spark: SparkSession, base: str) -> DataFrame:
     return clustering.auto_cut(panel_points(spark, base), "year", POINT_ORDER, FEATURES)
 
 
-def closest_pairs(points: DataFrame, group: str, order_cols, features, name_col: str) -> DataFrame:
-    """Per group, the tree's first merge: the closest pair of points and their names."""
-    schema = T.StructType(
-        [
-            points.schema[group],
-            T.StructField("left_id", T.LongType()),
-            T.StructField("right_id", T.LongType()),
-            T.StructField(f"left_{name_col}", T.StringType()),
-            T.StructField(f"right_{name_col}", T.StringType()),
-            T.StructField("cost", T.DoubleType()),
-        ]
-    )
-
-    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, kind="mergesort", na_position="first", ignore_index=True)
-        found = first_merge(pdf[list(features)].to_numpy(np.float64))
-        if found is None:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        a, b, cost = found
-        names = pdf[name_col]
-        return pd.DataFrame(
-            {group: [pdf[group].iloc[0]], "left_id": [a], "right_id": [b],
-             f"left_{name_col}": [names.iloc[a]], f"right_{name_col}": [names.iloc[b]], "cost": [cost]}
-        )
-
-    ship_package(points.sparkSession)
-    slim = points.select(*dict.fromkeys([group, *order_cols, *features, name_col]))
-    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return slim.repartition(parts, group).groupBy(group).applyInPandas(pair, schema)
-
-
 def best_first_merge(spark: SparkSession, base: str) -> DataFrame:
     """Each year's closest pair of points, the first merge of its tree."""
     return closest_pairs(panel_points(spark, base), "year", POINT_ORDER, FEATURES, "country")
@@ -131,31 +100,37 @@ def job_rows(points: DataFrame, years=JOB_YEARS) -> DataFrame:
     return label_points(kept).select(*JOB_COLUMNS)
 
 
-def run_panel_clustering(spark: SparkSession, panel_path: str, output_root: str, quarantine_path: str | None = None,
-                         fmt: str = "parquet", years=JOB_YEARS) -> DataFrame:
+def run_panel_clustering(spark: SparkSession, panel_path: str, output_root: str, fmt: str = "parquet", years=JOB_YEARS) -> DataFrame:
     """The clustering job: panel text in, one headed CSV folder per year out.
 
-    Invalid lines go to ``quarantine_path`` with their reason.  Output folders
-    are ``output_root/period=<year>/`` holding ``country, year, co2, gdp,
-    label``; a rerun replaces exactly the years it writes, so a stopped run
-    leaves no partial or duplicate year behind once rerun.  Returns the rows
-    read back from the written folders.
+    Folders hold ``country, year, co2, gdp, label``, and invalid lines lie beside
+    them with their reason.  A run replaces all that earlier ones have published in
+    ``output_root``, in one step at its end; see ``releases``.  Returns the rows
+    that a reader finds.
     """
     raw = panel_text.read_panel_text(spark, panel_path, fmt)
-    if quarantine_path:
-        panel_text.quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
-    rows = job_rows(panel_text.valid_rows(raw), years)
-    results.write_partitioned(rows, output_root, "year", keep_period=True)
-    written = spark.read.schema(
-        T.StructType(results.LABELLED_SCHEMA.fields + [T.StructField("period", T.IntegerType())])
-    ).options(**results.READ_OPTIONS).csv(output_root)
-    return written.select(*JOB_COLUMNS)
+    panel_text.quarantine(raw).write.parquet(f"{output_root.rstrip('/')}/quarantine-{uuid.uuid4().hex}")
+    releases.publish(job_rows(panel_text.valid_rows(raw), years), output_root)
+    return releases.read_published(spark, output_root)
 
 
 def panel_clustering_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the clustering job into a fresh folder and return what it wrote."""
-    out = scratch_path(spark, "panel-clustering")
-    return run_panel_clustering(spark, table_path(base, "panel_text"), f"{out}/labelled", f"{out}/quarantine")
+    return run_panel_clustering(spark, table_path(base, "panel_text"), scratch_path(spark, "panel-clustering"))
+
+
+def release_update(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the earlier release, then the one that followed it, to one place; return what readers find."""
+    out = scratch_path(spark, "panel-releases")
+    run_panel_clustering(spark, table_path(base, "panel_text"), out)
+    return run_panel_clustering(spark, table_path(base, "panel_next"), out)
+
+
+def panel_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every value of the panel that the next release changed, added or withdrew."""
+    earlier, later = (panel_text.parse_panel(panel_text.read_panel_text(spark, table_path(base, name)))
+                      for name in ("panel_text", "panel_next"))
+    return revised_values(earlier, later, ["country", "year"], FEATURES)
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -226,6 +201,17 @@ def cluster_flows(spark: SparkSession, base: str) -> DataFrame:
     return report.cluster_flows(_labelled(spark, base))
 
 
+def cluster_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """An identity for each cluster that lasts over the years, for maps that keep their colours."""
+    labelled = _labelled(spark, base)
+    return tracks.cluster_tracks(labelled.select("year", "label").distinct(), report.cluster_flows(labelled))
+
+
+def cluster_error_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's remaining error at every number of clusters, and which number the automatic cut chose."""
+    return clustering.error_curve(panel_points(spark, base), "year", POINT_ORDER, FEATURES)
+
+
 def cluster_population(spark: SparkSession, base: str) -> DataFrame:
     """Mapped areas, people and output per year, continent and cluster."""
     labelled = _labelled(spark, base)

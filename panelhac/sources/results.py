@@ -16,8 +16,9 @@ multi-line values allowed when reading.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,9 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-#: Reads text as ``WRITE_OPTIONS`` writes it, with or without a header.
-TEXT_OPTIONS = {k: v for k, v in WRITE_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+#: Reads text as ``WRITE_OPTIONS`` writes it, with or without a header.  Missing cells are stood for by a sign
+#: that no text holds, so that they are null and quoted empty ones are not.
+TEXT_OPTIONS = {k: v for k, v in WRITE_OPTIONS.items() if k != "header"} | {"multiLine": "true", "nullValue": "\0"}
 READ_OPTIONS = TEXT_OPTIONS | {"header": "true", "pathGlobFilter": "*.csv"}
 LABELLED_SCHEMA = T.StructType(
     [
@@ -122,7 +124,16 @@ def read_csv_year(spark: SparkSession, root: str, schema: T.StructType = LABELLE
 def write_panel_csv(panel: DataFrame, path: str, names: Sequence[str] = ("", "Country Name", "Year", "Co2", "Gdp")) -> None:
     """Write the prepared panel as one headed CSV folder, index first.
 
-    The header is the release format's ``,Country Name,Year,Co2,Gdp``.
+    The header is the release format's ``,Country Name,Year,Co2,Gdp``.  It is
+    written as a row: Spark would put the empty name of the first column in quotes,
+    unless it wrote empty names of areas as missing ones.
     """
     cols = ["index", "country", "year", "co2", "gdp"]
-    panel.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).write.mode("overwrite").options(**WRITE_OPTIONS, emptyValue="").csv(path)
+    header = [[name or None] for name in names]
+
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array(h, pa.string()) for h in header], cols)
+        yield from batches
+
+    text = panel.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    text.mapInArrow(headed, text.schema).write.mode("overwrite").options(**WRITE_OPTIONS | {"header": "false"}).csv(path)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from panelhac.operators import report
-from panelhac.plans import prepare
+from panelhac.plans import panel, prepare
 from tests.helpers import data_dir
 
 #: Invented points: a repeated row, a cluster of one, a year with one label, and one without spread.
@@ -56,3 +56,39 @@ def test_sources_agree_with_the_fills(spark):
     assert rows(traced) == rows(prepare.prepare_panel(spark, base))
     own = traced.where("co2_from_country = country and gdp_from_country = country")
     assert rows(own) == rows(prepare.prepare_panel_entity_fill(spark, base))
+
+
+def test_tracks_keep_matched_clusters_together(spark):
+    base = data_dir("sf0.001")
+    got = {(r.year, r.label): (r.track, r.first_year) for r in panel.cluster_tracks(spark, base).collect()}
+    flows, want, tracks = {}, {}, 0
+    for r in panel.cluster_flows(spark, base).collect():
+        flows.setdefault(r.year, []).append((-r.n_areas, r.label, r.next_label))
+    for year in sorted({y for y, _ in got}):
+        partner = {}
+        for _, label, following in sorted(flows.get(year - 1, [])):
+            if label not in partner.values() and following not in partner:
+                partner[following] = label
+        for label in sorted(k for y, k in got if y == year):
+            if label in partner:
+                want[year, label] = want[year - 1, partner[label]]
+            else:
+                want[year, label], tracks = (tracks, year), tracks + 1
+    assert tracks > 3 and got == want
+
+
+def test_error_curve(spark):
+    base = data_dir("sf0.001")
+    curve = panel.cluster_error_curve(spark, base).toPandas()
+    cut = panel.auto_cut(spark, base).toPandas().groupby("year").size()
+    sse = panel.cluster_sse(spark, base).toPandas().groupby("year").sse.sum()
+    tree = panel.dendrogram(spark, base).toPandas()
+    for year, part in curve.groupby("year"):
+        part = part.sort_values("k")
+        assert part.k.tolist() == list(range(1, len(part) + 1)) and part.sse.iloc[-1] == 0
+        assert (part.sse.diff().dropna() <= 1e-12).all()
+        assert part.k[part.chosen].tolist() == [cut[year]]
+        if len(part) > 1:
+            assert np.isclose(part.sse.iloc[0], tree[tree.year == year].cost.max())
+        if year in sse.index:
+            assert np.isclose(part.sse[part.chosen].iloc[0], sse[year], rtol=1e-7, atol=1e-9)

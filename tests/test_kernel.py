@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelhac.operators.agglomerate import agglomerate, cut_roots, first_merge, leaf_labels, members, node_sizes
+from panelhac.operators.agglomerate import agglomerate, cut_roots, leaf_labels
 from tests import reference_tree as ref
 
 
@@ -105,10 +105,6 @@ def test_laws():
     lab = leaf_labels(tree, cut_roots(tree))
     k = lab.max() + 1
     assert set(lab.tolist()) == set(range(k)) and k >= 3
-    nodes, mems = members(tree)
-    sizes = node_sizes(tree)
-    assert np.bincount(nodes, minlength=799).tolist() == sizes.tolist()
-    assert set(mems[nodes == 798].tolist()) == set(range(400))
 
 
 def test_outlier_does_not_blur_close_costs():
@@ -123,17 +119,6 @@ def test_outlier_does_not_blur_close_costs():
     assert np.all(np.diff(tree.cost) >= 0)
 
 
-def test_first_merge_is_first_tree_step():
-    rng = np.random.default_rng(3)
-    for n in (2, 3, 50, 700):
-        x = rng.normal(size=(n, 2)).round(2)
-        tree = agglomerate(x)
-        a, b, c = first_merge(x)
-        assert (a, b) == (int(tree.left[0]), int(tree.right[0]))
-        assert np.isclose(c, tree.cost[0])
-    assert first_merge(np.zeros((1, 2))) is None
-
-
 def test_rejects_non_finite():
     with pytest.raises(ValueError):
         agglomerate(np.array([[0.0, 1.0], [np.nan, 2.0]]))

@@ -32,8 +32,8 @@ def test_stream_reads_single_files_and_folders_alike(spark, tmp_path):
 
 def test_release_through_csv_files_changes_no_value(spark, tmp_path):
     base, names = str(tmp_path / "tables"), ("emission_wide", "output_wide", "area_codes")
-    plain = spark.read.parquet(table_path(data_dir("sf0.001"), "area_codes")).limit(3).collect()
-    odd = dict(zip([r["alpha_3"] for r in plain], ['Isle, "Far"', " Côte d'Or ", "back\\slash"]))
+    plain = spark.read.parquet(table_path(data_dir("sf0.001"), "area_codes")).limit(4).collect()
+    odd = dict(zip([r["alpha_3"] for r in plain], ['Isle, "Far"', " Côte d'Or ", "back\\slash", ""]))
     for name in names:
         df = spark.read.parquet(table_path(data_dir("sf0.001"), name))
         if name == "output_wide":  # names made up for the test
