@@ -3,8 +3,9 @@
 Every input partition starts as a run of its own: its distinct digests, each
 with the smallest id and the number of rows.  In each round, runs whose numbers
 differ in one digit trade rows, so that afterwards that digit of a row's run is
-a digit of its digest; equal digests that meet are merged at once.  After the
-last round every digest lies in one place.  Copies are thus merged near where
+a digit of its digest.  A run lies in one partition, where the pieces it got are
+merged in the order of their digests, and equal neighbours become one entry.
+After the last round every digest lies in one place.  Copies are thus merged near where
 they are read, and no task ever gets the rows of a large group of copies: the
 answer travels back to them by run and digest.
 """
@@ -22,6 +23,18 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _in_order(runs: DataFrame, key: list[str], size: Column) -> DataFrame:
+    """Sort each run by digest and make one entry of equal neighbours: the smallest id and the rows.
+
+    A smallest structure can only be kept while reading in order, so Spark sorts
+    the runs here and does not hash them; it also puts null ids last.
+    """
+    first = F.min(F.struct(F.col("keep_id").isNull().alias("none"), "keep_id"))
+    return runs.groupBy("run", *key).agg(first.alias("first"), size.alias("group_size")).select(
+        "run", *key, "first.keep_id", "group_size"
+    )
+
+
 def duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 64, rounds: int = 2
 ) -> DataFrame:
@@ -44,17 +57,14 @@ def duplicate_groups(
         ),
         "digests",
     )
-    first = rows.groupBy("run", *key).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    first = _in_order(rows.withColumnRenamed("doc_id", "keep_id"), key, F.count("*"))
     merged = first
     for i in range(rounds):
         unit = fan_in**i
         old = F.floor(F.col("run") / unit) % fan_in
         new = F.pmod(F.shiftright("witness", 8 * i), F.lit(fan_in))
-        merged = (
-            merged.withColumn("run", (F.col("run") + (new - old) * unit).cast("long"))
-            .groupBy("run", *key)
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        )
+        traded = merged.withColumn("run", (F.col("run") + (new - old) * unit).cast("long")).repartition("run")
+        merged = _in_order(traded, key, F.sum("group_size"))
     found = first.select("run", *key).join(merged.drop("run"), key)
     return rows.join(found, ["run", *key]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
