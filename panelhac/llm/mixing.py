@@ -1,10 +1,11 @@
 """Mixing sources to target shares of the words, by entropy balancing.
 
 Every document gets a rate: how often the mix should hold it on average.  Among
-all rates that give each source its target of words and keep the mean length of
-its documents, those closest to one in relative entropy are exponential in the
-document's length.  Newton's method finds the two multipliers of every source
-from sums over the corpus; the rates are then rounded to whole copies.
+all rates up to the most copies allowed that give each source its target of
+words, those closest to one in relative entropy are exponential in the
+document's length: a source is cut or grown with as few documents changed as can
+be.  Newton's method finds the multiplier of every source from sums over the
+corpus; the rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -48,56 +49,64 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, ceiling: float = 3.0) ->
     return ranked.withColumn("target", F.least(most, F.lit(level) * F.col("weight"))).drop("weight")
 
 
-def balanced_rates(lengths: DataFrame, tolerance: float = 1e-9, most_steps: int = 50) -> DataFrame:
-    """Multipliers ``a`` and ``b`` by ``source_id``: a document of length x has the rate exp(a + b * x).
+def tilted(b: Column, x: Column, most: float) -> Column:
+    """Rate of a document of length ``x`` under the multiplier ``b``."""
+    return F.least(F.exp(b * x), F.lit(float(most)))
+
+
+def balanced_rates(lengths: DataFrame, most: float, tolerance: float = 1e-6, most_steps: int = 60) -> DataFrame:
+    """The multiplier ``b`` by ``source_id``, with which the rates ``tilted`` meet the source's target.
 
     ``lengths`` counts the documents (``n``) of each source by ``x``, their
     length over the source's mean, and repeats ``ratio``, the source's target
-    over its size.
+    over its size, which is ``most`` at most.  Newton's steps go by the logarithm
+    of the words taken.  The rate of the shortest document bounds the multiplier,
+    and a step that leaves what is left between the bounds halves it instead.
     """
-    start = lengths.select("source_id").distinct()
-    fit = start.select("source_id", F.lit(0.0).alias("a"), F.lit(0.0).alias("b"))
+    goal = F.log("ratio")
+    edge = goal / F.col("x")
+    # A source that grows as far as allowed takes all of every document, the shortest included.
+    start = F.when(F.col("ratio") > most * (1 - tolerance), edge).otherwise(goal)
+    fit = lengths.groupBy("source_id", "ratio").agg(F.min("x").alias("x")).select(
+        "source_id", start.alias("b"), F.least(edge, F.lit(0.0)).alias("low"), F.greatest(edge, F.lit(0.0)).alias("high")
+    )
     for _ in range(most_steps):
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("x"))
-        aim = F.col("n") * F.col("ratio")
-        sums = (
-            lengths.join(fit, "source_id")
-            .groupBy("source_id", "a", "b")
-            .agg(
-                F.sum(rate).alias("r0"), F.sum(rate * F.col("x")).alias("r1"),
-                F.sum(rate * F.col("x") * F.col("x")).alias("r2"),
-                F.sum(rate - aim).alias("g0"), F.sum((rate - aim) * F.col("x")).alias("g1"), F.sum(aim).alias("aim"),
-            )
+        rate, words = tilted(F.col("b"), F.col("x"), most), F.col("n") * F.col("x")
+        sums = lengths.join(fit, "source_id").groupBy("source_id", "b", "low", "high").agg(
+            F.log(F.sum(words * rate) / F.sum(words * F.col("ratio"))).alias("miss"),
+            (F.sum(F.when(rate < most, words * rate * F.col("x")).otherwise(0.0)) / F.sum(words * rate)).alias("slope"),
         )
-        # One length only: the second multiplier has nothing to tell apart.
-        det = F.expr("r0 * r2 - r1 * r1")
-        flat = det <= F.expr("1e-9 * r0 * r2")
-        da = F.when(flat, F.expr("g0 / r0")).otherwise(F.expr("r2 * g0 - r1 * g1") / det)
-        db = F.when(flat, 0.0).otherwise(F.expr("r0 * g1 - r1 * g0") / det)
+        done = F.abs("miss") < tolerance
+        low = F.when(F.col("miss") < 0, F.col("b")).otherwise(F.col("low"))
+        high = F.when(F.col("miss") > 0, F.col("b")).otherwise(F.col("high"))
+        step = F.col("b") - F.col("miss") / F.nullif("slope", F.lit(0.0))
+        inside = F.coalesce((step > low) & (step < high), F.lit(False))
         fit = saved(
-            sums.select("source_id", (F.col("a") - da).alias("a"), (F.col("b") - db).alias("b"),
-                        F.expr("greatest(abs(g0), abs(g1)) / aim").alias("miss")),
+            sums.select(
+                "source_id", F.when(done, F.col("b")).when(inside, step).otherwise((low + high) / 2).alias("b"),
+                low.alias("low"), high.alias("high"), done.alias("done"),
+            ),
             "multipliers",
         )
-        worst = fit.agg(F.max("miss")).first()[0]
-        fit = fit.drop("miss")
-        if worst is None or worst < tolerance:
+        if fit.where("not done").isEmpty():
             break
-    return fit
+    return fit.select("source_id", "b")
 
 
 def _rounded(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     """Whole copies, longest document first; each decision carries on the words owed by those before."""
     rows = rows.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True])
-    copies, owed, left = [], 0.0, float(rows["size"].sum())
+    copies, owed = [], 0.0
+    left, planned = float(rows["size"].sum()), float((rows["size"] * rows["rate"]).sum())
     for size, rate, draw in zip(rows["size"], rows["rate"], rows["draw"]):
         owed += rate * size
         left -= size
+        planned -= rate * size
         n = int(owed / size + draw)
         # What a long document takes too much or too little, the rest must be able to make up for.
-        if n * size - owed > rate * left:
+        if n * size - owed > planned:
             n -= 1
-        elif owed - n * size > (most - rate) * left and (n + 1) * size - owed <= owed - n * size:
+        elif owed - n * size > most * left - planned and (n + 1) * size - owed <= owed - n * size:
             n += 1
         copies.append(min(max(n, 0), most))
         owed -= copies[-1] * size
@@ -133,11 +142,11 @@ def mixed_copies(
     known = known.drop("source", "_source").withColumn("x", F.expr("size * filled / nullif(source_size, 0)"))
     full = known.where("size > 0")
     counted = full.groupBy("source_id", "x", F.expr("target / source_size").alias("ratio")).agg(F.count("*").alias("n"))
-    fit = balanced_rates(saved(counted, "lengths"))
+    fit = balanced_rates(saved(counted, "lengths"), most_copies)
     groups = F.ceil(F.col("filled") / F.lit(group_rows))
     chosen = (
         full.join(fit, "source_id")
-        .withColumn("rate", F.least(F.exp(F.col("a") + F.col("b") * F.col("x")), F.lit(float(most_copies))))
+        .withColumn("rate", tilted(F.col("b"), F.col("x"), most_copies))
         .withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), groups))
         .select("doc_id", "size", "source_size", "target", "rate", "draw", "source_id", "part")
