@@ -17,6 +17,7 @@ from ..operators import clustering, lookup, report, tracks
 from ..operators.closest import closest_pairs
 from ..operators.ordering import positions
 from ..operators.revisions import revised_values
+from ..operators.suggestions import suggested_codes
 from ..session import saved, scratch_path, table_path
 from ..sources import panel_text, releases, results
 from .tables import panel_lines, panel_points, table
@@ -174,6 +175,11 @@ def unresolved_areas(spark: SparkSession, base: str) -> DataFrame:
     return lookup.unresolved_names(points, codes)
 
 
+def area_code_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The three likeliest codes for each panel area name without one, for completing the overrides by hand."""
+    return suggested_codes(unresolved_areas(spark, base), table(spark, base, "area_codes"))
+
+
 def filter_world_areas(spark: SparkSession, base: str) -> DataFrame:
     """Map rows that can be drawn."""
     return lookup.filter_world(table(spark, base, "world_areas"))
