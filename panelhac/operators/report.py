@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.palette import label_colour
+from ..session import saved
+from .nearest import nearest_centres
 
 
 def cluster_counts(labelled: DataFrame, group: str = "year", label: str = "label") -> DataFrame:
@@ -107,18 +109,10 @@ def cluster_population(labelled: DataFrame, codes: DataFrame, world: DataFrame,
     )
 
 
-def _centres(labelled: DataFrame, features: Sequence[str], group: str) -> DataFrame:
-    """All clusters of a group in one array: ``label``, ``n``, ``sse`` and the mean ``m`` of the features."""
-    stats = cluster_stats(labelled, features, group)
-    mean = F.array(*[f"{f}_mean" for f in features]).alias("m")
-    return stats.groupBy(group).agg(
-        F.collect_list(F.struct("label", F.col("n_points").cast("double").alias("n"), "sse", mean)).alias("centres")
-    )
-
-
-def _squared(features: Sequence[str], mean: Column) -> Column:
-    """Squared distance of a row's features to a mean."""
-    return sum(((F.col(f) - mean[i]) * (F.col(f) - mean[i]) for i, f in enumerate(features)), F.lit(0.0))
+def _centres(stats: DataFrame, features: Sequence[str], group: str) -> DataFrame:
+    """Clusters as centres: the ``mean`` of the features and ``spread``, the mean squared error about it."""
+    mean = F.array(*[f"{f}_mean" for f in features]).alias("mean")
+    return stats.select(group, "label", mean, (F.col("sse") / F.col("n_points")).alias("spread"))
 
 
 def cluster_quality(labelled: DataFrame, features: Sequence[str], group: str = "year") -> DataFrame:
@@ -128,19 +122,22 @@ def cluster_quality(labelled: DataFrame, features: Sequence[str], group: str = "
     distance to their mean plus their own mean squared error, so rows are
     compared with clusters and never with each other.
     """
-    rows = labelled.join(_centres(labelled, features, group), group)
-    own = F.filter("centres", lambda c: c["label"] == F.col("label"))[0]
-    others = F.filter("centres", lambda c: c["label"] != F.col("label"))
-    near = F.array_min(F.transform(others, lambda c: _squared(features, c["m"]) + c["sse"] / c["n"]))
-    inner = (own["n"] * _squared(features, own["m"]) + own["sse"]) / F.nullif(own["n"] - 1, F.lit(0.0))
-    rows = rows.select(group, *features, "centres", inner.alias("a"), near.alias("b"))
-    width = F.when(F.size("centres") > 1, F.coalesce((F.col("b") - F.col("a")) / F.nullif(F.greatest("a", "b"), F.lit(0.0)), F.lit(0.0)))
-    within = F.aggregate(F.first("centres"), F.lit(0.0), lambda total, c: total + c["sse"])
+    stats = saved(cluster_stats(labelled, features, group), "clusters")
+    rows = labelled.select(group, F.col("label").alias("own"), F.array(*features).alias("x"))
+    rows = nearest_centres(rows, _centres(stats, features, group), group, len(features), lambda square, spread: square + spread)
+    rows = rows.join(stats.withColumnRenamed("label", "own"), [group, "own"])
+    n, gaps = F.col("n_points"), [F.col("x")[i] - F.col(f"{f}_mean") for i, f in enumerate(features)]
+    a = (n * sum((gap * gap for gap in gaps), F.lit(0.0)) + F.col("sse")) / F.nullif(n - 1, F.lit(0))
+    b = F.col("nearest.away")
+    width = F.coalesce((b - a) / F.nullif(F.greatest(a, b), F.lit(0.0)), F.lit(0.0))
+    within = stats.groupBy(group).agg(F.count("*").cast("int").alias("n_clusters"), F.sum("sse").alias("_within"))
     spread = sum((F.var_pop(f) * F.count("*") for f in features), F.lit(0.0))
-    return rows.groupBy(group).agg(
-        F.size(F.first("centres")).alias("n_clusters"), within.alias("_within"), spread.alias("_spread"),
-        F.avg(width).alias("silhouette"),
-    ).select(group, "n_clusters", (1 - F.col("_within") / F.nullif("_spread", F.lit(0.0))).alias("explained"), "silhouette")
+    explained = 1 - F.col("_within") / F.nullif("_spread", F.lit(0.0))
+    return (
+        within.join(labelled.groupBy(group).agg(spread.alias("_spread")), group)
+        .join(rows.groupBy(group).agg(F.avg(width).alias("silhouette")), group, "left")
+        .select(group, "n_clusters", explained.alias("explained"), "silhouette")
+    )
 
 
 def nearest_clusters(points: DataFrame, labelled: DataFrame, features: Sequence[str], group: str = "year") -> DataFrame:
@@ -148,8 +145,7 @@ def nearest_clusters(points: DataFrame, labelled: DataFrame, features: Sequence[
 
     Equal distances go to the smaller label; points of groups without clusters vanish.
     """
-    best = F.array_min(F.transform(
-        "centres", lambda c: F.struct(F.sqrt(_squared(features, c["m"])).alias("distance"), c["label"].alias("label"))
-    ))
-    found = points.join(_centres(labelled, features, group), group).withColumn("_best", best)
-    return found.select(*points.columns, "_best.label", "_best.distance")
+    stats = saved(cluster_stats(labelled, features, group), "clusters")
+    rows = points.select(group, F.struct(*points.columns).alias("row"), F.lit(None).cast("long").alias("own"), F.array(*features).alias("x"))
+    found = nearest_centres(rows, _centres(stats, features, group), group, len(features), lambda square, _: F.sqrt(square))
+    return found.select("row.*", F.col("nearest.label").cast("int").alias("label"), F.col("nearest.away").alias("distance"))
