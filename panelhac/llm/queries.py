@@ -14,7 +14,6 @@ from . import (
     decontamination,
     embedding_dedup,
     exact_dedup,
-    hard_negatives,
     language,
     mixing,
     near_dedup,
@@ -101,16 +100,6 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, base, "documents"), shingle=2, percent=80)
 
 
-def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding.
-
-    A seventh of the labels is moved on by one first, so that near vectors of other labels exist.
-    """
-    vectors = table(spark, base, "embeddings")
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), is_anchor="row_id % 100 = 0")
-
-
 def leaked_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document also stands in a benchmark item, and in which ones."""
     docs = table(spark, base, "documents").select("doc_id", "text")

@@ -24,13 +24,11 @@ def stated(name, **tables):
 @pytest.mark.parametrize("query, name, scale", [
     (queries.common_phrases, "collocations", "sf0.01"),
     (queries.common_phrases, "collocations", "odd"),
-    (queries.mined_negatives, "hard_negatives", "sf0.01"),
-    (queries.mined_negatives, "hard_negatives", "odd"),
     (queries.leaked_passages, "leaked_passages", "sf0.001"),
 ])
 def test_queries_match_sql(spark, query, name, scale):
     base = data_dir(scale)
-    want = stated(name, **{t: f"{base}/{t}.parquet" for t in ("documents", "benchmark", "embeddings")})
+    want = stated(name, **{t: f"{base}/{t}.parquet" for t in ("documents", "benchmark")})
     got = query(spark, base).toPandas()
     assert len(want) and same_rows(got[list(want.columns)], want) is None
 
