@@ -31,7 +31,10 @@ def spanning_stars(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _joined(edges: DataFrame, chunk: int) -> DataFrame:
-    """Links with the same components, those of each chunk replaced by stars."""
+    """Links with the same components, those of each chunk replaced by stars.
+
+    The first pass leaves fewer and fuller files, so that the second joins more at a time.
+    """
 
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
@@ -50,7 +53,9 @@ def _joined(edges: DataFrame, chunk: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return saved(edges.mapInArrow(run, "u long, v long").distinct(), "links")
+    for _ in range(2):
+        edges = saved(edges.mapInArrow(run, "u long, v long"), "links")
+    return edges
 
 
 def _settled(edges: DataFrame) -> bool:
