@@ -16,7 +16,8 @@ Adding points never lowers SSE, so ``cost(A u B, C) >= max(cost(A, C), cost(B, C
 (the linkage is reducible).  The kernel therefore caches each cluster's cheapest
 partner and only rescans clusters whose cached partner was just consumed; the
 new cluster is compared with every other cluster once.  Memory is O(n * d) and
-no pair matrix is ever materialised.
+no pair matrix is ever materialised.  Many points in few dimensions are merged by
+``reciprocal`` instead, which gives the same tree in nearly linear time.
 
 These functions are pure NumPy so they can run inside ``applyInPandas`` tasks,
 where Spark has already partitioned the input by group.
@@ -29,6 +30,11 @@ from collections.abc import Callable
 
 import numpy as np
 
+from . import reciprocal
+
+#: Up to so many points, comparing all of them is as fast as searching boxes.
+FEW_POINTS = 256
+
 
 def merge_cost(size_a, cen_a, sse_a, size_b, cen_b, sse_b):
     """Total squared error of the union of two clusters (vectorised over rows of ``cen_b``)."""
@@ -61,9 +67,16 @@ def agglomerate(points: np.ndarray) -> Tree:
     x = np.ascontiguousarray(points, dtype=np.float64)
     if x.ndim != 2:
         raise ValueError("points must be a 2-D array")
+    if _in_boxes(x):
+        return Tree(len(x), *reciprocal.tree_of_points(x, age_of_union))
     return agglomerate_weighted(x)
 
 
+def _in_boxes(x: np.ndarray) -> bool:
+    """Whether searching boxes for partners pays: many points in few dimensions, none too far apart to square."""
+    return len(x) > FEW_POINTS and 0 < x.shape[1] <= 3 and bool(np.abs(x).max() < 1e140)
+
+
 def age_of_union(cost: float, older: tuple) -> tuple:
     """The age (see ``agglomerate_weighted``) of a cluster whose older half has the age ``older``.
 
@@ -103,6 +116,14 @@ def agglomerate_weighted(points: np.ndarray, sizes: np.ndarray | None = None, er
         return Tree(n, left, right, out_size, out_cost)
     if not np.isfinite(x).all():
         raise ValueError("features must be finite numbers")
+    if ages is not None and _in_boxes(x):
+        order = np.array(sorted(range(n), key=ages.__getitem__))
+        a, b, size, cost = reciprocal.merge_reciprocal(
+            x[order], np.asarray(sizes, dtype=np.float64)[order], np.asarray(errors, dtype=np.float64)[order],
+            lambda i: ages[order[i]], age_of_union, sure, None if guests is None else np.asarray(guests, dtype=bool)[order],
+        )
+        known = np.concatenate([order, n + np.arange(a.size)])
+        return Tree(n, known[a], known[b], size, cost)
 
     # Active clusters live in compact slots [0, cnt); pos maps node id -> slot.
     # Centroids are stored one row per feature so each feature is contiguous.

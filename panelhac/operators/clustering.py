@@ -31,7 +31,8 @@ from ..session import saved, ship_package
 from . import trees
 from .agglomerate import agglomerate, cut_roots, leaf_labels
 
-DEFAULT_MAX_GROUP_POINTS = 20_000
+#: Points of a group that one task clusters: with up to three features, and with more.
+DEFAULT_MAX_GROUP_POINTS, MANY_FEATURES_POINTS = 250_000, 20_000
 
 MERGE_FIELDS = [
     T.StructField("node_id", T.LongType(), False),
@@ -42,6 +43,13 @@ MERGE_FIELDS = [
 ]
 
 
+def _most_points(limit: int | str | None, features, vector_col) -> int | None:
+    """The largest group that one task clusters; comparing points takes far longer with many features."""
+    if limit != "auto":
+        return limit
+    return DEFAULT_MAX_GROUP_POINTS if vector_col is None and len(features) <= 3 else MANY_FEATURES_POINTS
+
+
 def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -93,7 +101,7 @@ def cluster_groups(
     leaf_cut: str = "split",
     keep_cols: Sequence[str] | None = None,
     row_id_col: str | None = None,
-    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+    max_group_points: int | str | None = "auto",
 ) -> DataFrame:
     """Label every row with its cluster within its group.
 
@@ -110,10 +118,11 @@ def cluster_groups(
         out_fields.append(T.StructField(row_id_col, T.LongType(), False))
     schema = T.StructType(out_fields)
 
+    max_group_points = _most_points(max_group_points, features, vector_col)
     if max_group_points is not None:
         from .rounds import cluster_large_groups, split_by_size
 
-        small, large = split_by_size(df, group_cols, max_group_points)
+        small, large = split_by_size(df.select(*needed), group_cols, max_group_points)
         if large is not None:
             big = cluster_large_groups(
                 large, group_cols, order_cols, features, vector_col=vector_col,
@@ -125,6 +134,7 @@ def cluster_groups(
                 leaf_cut=leaf_cut, keep_cols=keep, row_id_col=row_id_col, max_group_points=None,
             )
             return rest.unionByName(big)
+        df = small
 
     def label_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, x = _sorted_points(pdf, order_cols, features, vector_col)
@@ -146,22 +156,24 @@ def dendrogram(
     features: Sequence[str] | None = None,
     *,
     vector_col: str | None = None,
-    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+    max_group_points: int | str | None = "auto",
 ) -> DataFrame:
     """One row per merge: group keys, ``node_id, left_id, right_id, size, cost``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
     schema = T.StructType(_group_fields(df, group_cols) + MERGE_FIELDS)
     needed = _needed(group_cols, order_cols, features, vector_col)
 
+    max_group_points = _most_points(max_group_points, features, vector_col)
     if max_group_points is not None:
         from .rounds import dendrogram_large_groups, split_by_size
 
-        small, large = split_by_size(df, group_cols, max_group_points)
+        small, large = split_by_size(df.select(*needed), group_cols, max_group_points)
         if large is not None:
             big = dendrogram_large_groups(large, group_cols, order_cols, features, vector_col=vector_col,
                                           max_points=max_group_points)
             rest = dendrogram(small, group_cols, order_cols, features, vector_col=vector_col, max_group_points=None)
             return rest.unionByName(big)
+        df = small
 
     def merges(pdf: pd.DataFrame) -> pd.DataFrame:
         keys = {c: pdf[c].iloc[0] for c in group_cols}
@@ -198,7 +210,7 @@ def auto_cut(
     *,
     vector_col: str | None = None,
     leaf_cut: str = "split",
-    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+    max_group_points: int | str | None = "auto",
 ) -> DataFrame:
     """One row per group and label: group keys, ``label, node_id, size``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
@@ -213,7 +225,7 @@ def node_members(
     features: Sequence[str] | None = None,
     *,
     vector_col: str | None = None,
-    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+    max_group_points: int | str | None = "auto",
 ) -> DataFrame:
     """One row per tree node and leaf below it: group keys, ``node_id, member_id``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)
@@ -228,7 +240,7 @@ def error_curve(
     features: Sequence[str] | None = None,
     *,
     vector_col: str | None = None,
-    max_group_points: int | None = DEFAULT_MAX_GROUP_POINTS,
+    max_group_points: int | str | None = "auto",
 ) -> DataFrame:
     """The error left at every number of clusters: group keys, ``k, sse, chosen``."""
     group_cols, order_cols = _as_list(group_cols), _as_list(order_cols)

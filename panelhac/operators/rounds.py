@@ -22,8 +22,9 @@ one task.
 4. **Hand-off.**  Once a group has few enough clusters, one task finishes it.
 5. **Renumbering.**  Greedy merge costs never decrease, so the positive-cost
    merges take ids in the order of cost, then of their older half.
-6. **Labels** are found by pointer jumping from every node to the cut node
-   above it, in ``log(depth)`` joins.
+6. **Labels** need only the top of the tree: each cluster remembers which one it
+   went into.  Where the cut lies deeper, pointer jumping from every node finds the
+   cut node above it, in ``log(depth)`` joins.
 
 Equal costs are resolved as in the one-task kernel, by the ids of the pair.
 Ids are not known until the end, but their order is: see ``age_of_union``.
@@ -42,15 +43,17 @@ from .agglomerate import age_of_union, agglomerate_weighted
 from .ordering import positions
 from .trees import cut_labels, leaf_labels
 
-#: Clusters in a tile.
-TILE = 4096
+#: Clusters in a tile: with up to three features, and with more.
+TILE, MANY_FEATURES_TILE = 65_536, 4096
 
 
 def split_by_size(df: DataFrame, group_cols, max_points: int):
     """Split rows into groups of at most ``max_points`` rows and larger groups.
 
-    Returns ``(small, None)`` when no group is large.
+    Returns ``(small, None)`` when no group is large.  The rows are written once,
+    as all later steps read them and making them may be slow.
     """
+    df = saved(df, "rows")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     large_keys = sizes.where(F.col("_n") > max_points).select(*group_cols)
     if large_keys.isEmpty():
@@ -206,6 +209,23 @@ def _with_guests(tiled: DataFrame, G: list[str], tile: int) -> DataFrame:
     return rows.unionByName(guests)
 
 
+def _parts(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _certain(pdf: pd.DataFrame, dims: int):
+    """The cost below which a cluster of this tile has no cheaper partner outside it."""
+    edges = [(axis, pdf[f"_{name}_low"].iloc[0], pdf[f"_{name}_high"].iloc[0]) for axis, name in ((0, "slab"), (dims - 1, "tile"))]
+    least = float(pdf["least"].iloc[0])
+
+    def sure(n, centre, error):
+        away = np.minimum.reduce([np.minimum(centre[i] - low, high - centre[i]) for i, low, high in edges])
+        return error + (1 - 1e-9) * n * least / (n + least) * np.maximum(away, 0.0) ** 2
+
+    return sure
+
+
 def _merged(rows: DataFrame, G: list[str], within: list[str], dims: int) -> DataFrame:
     """Merge the clusters of each group of ``within`` as far as is certain.
 
@@ -222,13 +242,7 @@ def _merged(rows: DataFrame, G: list[str], within: list[str], dims: int) -> Data
         sizes, errors = pdf["size"].to_numpy(np.float64), pdf["sse"].to_numpy(np.float64)
         sure = guests = None
         if bounded:
-            edges = [(axis, pdf[f"_{name}_low"].iloc[0], pdf[f"_{name}_high"].iloc[0])
-                     for axis, name in ((0, "slab"), (dims - 1, "tile"))]
-            least, guests = float(pdf["least"].iloc[0]), pdf["guest"].to_numpy(bool)
-
-            def sure(n, centre, error):
-                away = np.minimum.reduce([np.minimum(centre[i] - low, high - centre[i]) for i, low, high in edges])
-                return error + (1 - 1e-9) * n * least / (n + least) * np.maximum(away, 0.0) ** 2
+            sure, guests = _certain(pdf, dims), pdf["guest"].to_numpy(bool)
 
         tree = agglomerate_weighted(x, sizes, errors, ages, sure, guests)
         n, steps = tree.n, len(tree.left)
@@ -252,8 +266,7 @@ def _merged(rows: DataFrame, G: list[str], within: list[str], dims: int) -> Data
             out.insert(0, g, pdf[g].iloc[0])
         return out[alive | made]
 
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(parts, *within).groupBy(*within).applyInPandas(merge, schema)
+    return rows.repartition(_parts(rows), *within).groupBy(*within).applyInPandas(merge, schema)
 
 
 def _equal_costs(merges: DataFrame, G: list[str]) -> DataFrame:
@@ -291,7 +304,8 @@ def _tree(large: DataFrame, G: list[str], order_cols, features, vector_col, max_
     cluster = [*G, "leaf", "size", "x", "sse", "age"]
     active = start.withColumn("age", F.array(F.lit(0.0), F.col("id").cast("double"))).select(*cluster)
 
-    merges, tile, shifted = [], min(TILE, max_points), False
+    few = vector_col is None and len(features) <= 3
+    merges, tile, shifted = [], min(TILE if few else MANY_FEATURES_TILE, max_points), False
     while True:
         sizes = active.groupBy(*G).agg(F.count(F.lit(1)).alias("_m"))
         big = saved(sizes.where(F.col("_m") > max_points), "large")
@@ -335,16 +349,163 @@ def dendrogram_large_groups(large: DataFrame, group_cols, order_cols, features,
     return table
 
 
+def _places(pts: DataFrame, G: list[str]) -> DataFrame:
+    """One cluster for each place of a group, with the age that merging its copies in greedy order gives it.
+
+    Copies merge level by level.  The last merge of ``size`` copies is at level
+    ``log2(size)``, and its oldest leaf is the one after ``2 * (size - 2 ** level)`` others.
+    """
+    level = F.floor(F.log2(F.col("size") + 0.5)).cast("int")
+    places = pts.groupBy(*G, "x").agg(F.count(F.lit(1)).alias("size"), F.min("_leaf").alias("leaf"))
+    places = places.withColumn("_level", level).withColumn("_nth", 2 * (F.col("size") - F.pow(F.lit(2.0), "_level").cast("long")))
+    places = saved(places, "places")
+    uneven = places.where("_nth > 0").select(*G, "x", "_nth")
+    copies = positions(pts.select(*G, "x", "_leaf").join(uneven, [*G, "x"]), ["_leaf"], [*G, "x"], name="_r")
+    oldest = copies.where("_r = _nth").select(*G, "x", F.col("_leaf").alias("_oldest"))
+    age = F.array(F.lit(0.0), F.col("_level").cast("double"), F.coalesce("_oldest", "leaf").cast("double"))
+    return places.join(oldest, [*G, "x"], "left").select(*G, "leaf", "size", "x", F.lit(0.0).alias("sse"), age.alias("age"))
+
+
+def _arrays(pdf: pd.DataFrame):
+    x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
+    return x, pdf["size"].to_numpy(np.float64), pdf["sse"].to_numpy(np.float64), [tuple(a) for a in pdf["age"]]
+
+
+def _shrunk(rows: DataFrame, G: list[str], dims: int) -> DataFrame:
+    """Merge the clusters of each tile as far as is certain: every cluster's ``leaf``, and that of the one it is now in as ``into``.
+
+    The row whose leaf that is has the merged cluster's other values.
+    """
+    schema = T.StructType([rows.schema[g] for g in G] + T._parse_datatype_string(f"{_CLUSTER}, into long").fields)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, sizes, errors, ages = _arrays(pdf)
+        guests = pdf["guest"].to_numpy(bool)
+        tree = agglomerate_weighted(x, sizes, errors, ages, _certain(pdf, dims), guests)
+        n, steps = tree.n, len(tree.left)
+        top, left, right = list(range(n + steps)), tree.left.tolist(), tree.right.tolist()
+        for s in range(steps - 1, -1, -1):
+            top[left[s]] = top[right[s]] = top[n + s]
+        root = np.array(top[:n], dtype=np.int64)
+        leaf = pdf["leaf"].to_numpy(np.int64)
+        # The member with the smallest leaf stands for its cluster.
+        order = np.lexsort((leaf, root))
+        first = order[np.r_[True, root[order][1:] != root[order][:-1]]]
+        head = np.empty(n + steps, dtype=np.int64)
+        head[root[first]] = first
+        stands = head[root]
+        total = np.bincount(stands, sizes, n)
+        centre = np.column_stack([
+            x[:, i] + np.bincount(stands, sizes * (x[:, i] - x[stands, i]), n) / np.maximum(total, 1) for i in range(x.shape[1])
+        ])
+        error, age = errors.copy(), ages
+        for i in first[root[first] >= n].tolist():
+            node, costs = int(root[i]), []
+            error[i] = tree.cost[node - n]
+            while node >= n:
+                costs.append(float(tree.cost[node - n]))
+                node = left[node - n]
+            made = ages[node]
+            for cost in reversed(costs):
+                made = age_of_union(cost, made)
+            costs.clear()
+            age = age if age is not ages else list(ages)
+            age[i] = made
+        out = pd.DataFrame({"leaf": leaf, "size": total.astype(np.int64), "x": list(centre), "sse": error,
+                            "age": [list(a) for a in age], "into": leaf[stands]})
+        for g in reversed(G):
+            out.insert(0, g, pdf[g].iloc[0])
+        return out[~guests]
+
+    within = [*G, "slab", "tile"]
+    return rows.repartition(_parts(rows), *within).groupBy(*within).applyInPandas(merge, schema)
+
+
+def _top_labels(clusters: DataFrame, G: list[str], leaf_cut: str) -> DataFrame:
+    """Label the last clusters of each group: ``G, leaf, label``, -1 where the cut leaves one out.
+
+    All labels are null where the cut goes through clusters that have merged already.
+    """
+    schema = T.StructType([clusters.schema[g] for g in G] + T._parse_datatype_string("leaf long, label int").fields)
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, sizes, errors, ages = _arrays(pdf)
+        tree = agglomerate_weighted(x, sizes, errors, ages)
+        n, steps = tree.n, len(tree.left)
+        left, right, cost = tree.left.tolist(), tree.right.tolist(), tree.cost
+        labels = np.full(n + steps, -1)
+        last = int(np.argmax(tree.size)) if steps else 0
+        t = left[last] if steps else 0
+        made = cost[t - n] if t >= n else errors[t]
+        out = pd.DataFrame({"leaf": pdf["leaf"].to_numpy(np.int64)})
+        for g in reversed(G):
+            out.insert(0, g, pdf[g].iloc[0])
+        if t < n and sizes[t] == 1 and leaf_cut == "split":
+            labels[[t, right[last]]] = 0, 1
+        elif t < n or errors.max() >= made * (1 - 1e-9):
+            return out.assign(label=pd.array([pd.NA] * n, dtype="Int32"))
+        else:
+            later = [s for s in np.flatnonzero(cost >= made * (1 - 1e-9)).tolist() if n + s != t]
+            if cost[later].min() <= made * (1 + 1e-9):
+                return out.assign(label=pd.array([pd.NA] * n, dtype="Int32"))
+            later.sort(key=lambda s: cost[s])
+            if (np.diff(cost[later]) <= 1e-9 * cost[later][1:]).any():
+                return out.assign(label=pd.array([pd.NA] * n, dtype="Int32"))
+            above = {n + s for s in later}
+            roots = [t] + [c for s in later for c in (left[s], right[s]) if c not in above and c != t]
+            labels[roots] = np.arange(len(roots))
+        order = np.argsort(cost, kind="stable")[::-1].tolist()
+        for s in order:
+            if labels[n + s] >= 0:
+                labels[[left[s], right[s]]] = labels[n + s]
+        return out.assign(label=labels[:n].astype(np.int32))
+
+    return clusters.repartition(_parts(clusters), *G).groupBy(*G).applyInPandas(label, schema)
+
+
 def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vector_col=None, label_col="label",
                          leaf_cut="split", keep_cols=None, row_id_col=None, max_points: int = 20_000) -> DataFrame:
-    """Label every row of the large groups; same output as the one-task path."""
+    """Label every row of the large groups; same output as the one-task path.
+
+    Labels need the top of a tree only.  So clusters remember which one they went
+    into, and the whole tree is built only for groups whose cut lies below the last
+    clusters or depends on equal costs.
+    """
     G = list(group_cols)
-    pts, table, n_by_group = _tree(large, G, order_cols, features, vector_col, max_points)
-    roots = cut_labels(table, n_by_group, G, leaf_cut)
-    labels = leaf_labels(table, roots, G).unionByName(roots).distinct()
-    out = pts.join(labels.withColumnRenamed("node_id", "_leaf"), [*G, "_leaf"])
+    ship_package(large.sparkSession)
+    pts = large.withColumn("x", _vector(features, vector_col))
+    pts = saved(positions(pts, list(order_cols), G, name="_leaf"), "points")
+    active = start = saved(_places(pts, G), "clusters")
+    few = vector_col is None and len(features) <= 3
+    dims = 1 if vector_col is None and len(features) == 1 else 2
+    tile, shifted, steps = min(TILE if few else MANY_FEATURES_TILE, max_points), False, []
+    while True:
+        big = saved(active.groupBy(*G).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") > max_points), "large")
+        before = big.agg(F.sum("_m")).first()[0]
+        if not before:
+            break
+        working, resting = (active.join(big.select(*G), G, how) for how in ("left_semi", "left_anti"))
+        done = saved(_shrunk(_with_guests(_tiled(working, G, dims, tile, shifted), G, tile), G, dims), "merged")
+        steps.append(done.where("into <> leaf").select(*G, "leaf", "into"))
+        if steps[-1].count() < before / 10:
+            tile *= 2
+        active = saved(resting.unionByName(done.where("into = leaf").drop("into")), "clusters")
+        shifted = not shifted
+    labels = saved(_top_labels(active, G, leaf_cut), "labels")
+    deep = labels.where("label is null").select(*G).distinct()
+    labels = labels.where("label is not null")
+    for step in reversed(steps):
+        labels = labels.unionByName(step.join(labels.withColumnRenamed("leaf", "into"), [*G, "into"]).drop("into"))
+    found = start.select(*G, "leaf", "x").join(labels.where("label >= 0"), [*G, "leaf"]).drop("leaf")
+    out = pts.join(found, [*G, "x"])
     keep = list(keep_cols) if keep_cols is not None else [c for c in large.columns]
     cols = [*keep, F.col("label").cast("int").alias(label_col)]
     if row_id_col:
         cols.append(F.col("_leaf").alias(row_id_col))
-    return out.select(*cols)
+    out = out.select(*cols)
+    if deep.isEmpty():
+        return out
+    rest, table, n_by_group = _tree(large.join(deep, G, "left_semi"), G, order_cols, features, vector_col, max_points)
+    roots = cut_labels(table, n_by_group, G, leaf_cut)
+    labels = leaf_labels(table, roots, G).unionByName(roots).distinct()
+    return out.unionByName(rest.join(labels.withColumnRenamed("node_id", "_leaf"), [*G, "_leaf"]).select(*cols))

@@ -1,13 +1,14 @@
 """The per-group kernel against worked examples and a brute-force reference."""
 
 import itertools
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelhac.operators.agglomerate import agglomerate, cut_roots, leaf_labels
+from panelhac.operators.agglomerate import agglomerate, agglomerate_weighted, cut_roots, leaf_labels
 from tests import reference_tree as ref
 
 
@@ -129,3 +130,23 @@ def test_input_not_modified():
     before = x.copy()
     agglomerate(x)
     assert np.array_equal(x, before)
+
+
+@pytest.mark.parametrize("kind", ["normal", "skewed", "copies", "grid", "gaps"])
+def test_many_points_give_the_same_tree_as_comparing_all(kind):
+    rng = np.random.default_rng(4)
+    x = {
+        "normal": rng.normal(size=(900, 2)), "skewed": np.exp(3 * rng.normal(size=(900, 3))),
+        "copies": rng.integers(0, 12, size=(700, 2)) * 1.0, "grid": rng.permutation(np.argwhere(np.ones((30, 30))) * [0.1, 0.3]),
+        "gaps": np.arange(600.0)[:, None] ** 2,
+    }[kind]
+    few, many = agglomerate_weighted(x), agglomerate(x)
+    assert [few.left.tolist(), few.right.tolist(), few.size.tolist()] == [many.left.tolist(), many.right.tolist(), many.size.tolist()]
+    assert np.allclose(few.cost, many.cost, rtol=1e-9)
+
+
+def test_time_grows_with_the_points():
+    x = np.exp(np.random.default_rng(6).normal(size=(60_000, 2)))
+    start = time.process_time()
+    assert agglomerate(x).size[-1] == len(x)
+    assert time.process_time() - start < 20

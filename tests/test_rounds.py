@@ -90,3 +90,21 @@ def test_outliers_do_not_hold_up_crowded_tiles(spark, monkeypatch):
     many = clustering.dendrogram(df, "g", ["k"], ["a", "b"], max_group_points=100).toPandas()
     cols = ["node_id", "left_id", "right_id", "size"]
     assert _sorted(one, ["node_id"])[cols].values.tolist() == _sorted(many, ["node_id"])[cols].values.tolist()
+
+
+def test_labels_of_large_groups_need_no_whole_tree(spark, monkeypatch):
+    monkeypatch.setattr(rounds, "TILE", 400)
+    rng = np.random.default_rng(3)
+    # Made-up points: one group is skewed, one full of copies, and in one the cut lies below the last clusters.
+    groups = {
+        "skewed": np.exp(rng.normal(size=(1500, 2))),
+        "copies": np.round(rng.normal(size=(1500, 2)), 1),
+        "deep": np.concatenate([rng.normal(size=(700, 2)), [[1e4, 1e4]] * 2]),
+    }
+    df = _frame(spark, [(g, k, *map(float, p)) for g, x in groups.items() for k, p in enumerate(x)])
+    whole, tree = [], rounds._tree
+    monkeypatch.setattr(rounds, "_tree", lambda large, *args: whole.extend(r.g for r in large.select("g").distinct().collect()) or tree(large, *args))
+    one = clustering.cluster_groups(df, "g", ["k"], ["a", "b"], max_group_points=None).toPandas()
+    many = clustering.cluster_groups(df, "g", ["k"], ["a", "b"], max_group_points=600).toPandas()
+    assert _sorted(one, ["g", "k"]).label.tolist() == _sorted(many, ["g", "k"]).label.tolist()
+    assert whole == ["deep"]
