@@ -19,7 +19,7 @@ import numpy as np
 #: Clusters in a box of the lowest level, and boxes in one of the next level.
 BOX, FAN = 16, 8
 #: Clusters that look for partners at once; more would only take more memory.
-SEARCHED = 8192
+SEARCHED = 2048
 #: Costs this much apart, relatively, count as equal.
 EQUAL = 1e-12
 _MANY = 1e300

@@ -408,7 +408,6 @@ def _shrunk(rows: DataFrame, G: list[str], dims: int) -> DataFrame:
             made = ages[node]
             for cost in reversed(costs):
                 made = age_of_union(cost, made)
-            costs.clear()
             age = age if age is not ages else list(ages)
             age[i] = made
         out = pd.DataFrame({"leaf": leaf, "size": total.astype(np.int64), "x": list(centre), "sse": error,
