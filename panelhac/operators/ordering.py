@@ -49,7 +49,9 @@ def positions(
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    out = ranged.join(stats.select("_part", *group_cols, "_first", "_offset"), ["_part", *group_cols])
+    # Read back, the offsets have a known size; few of them are sent to the rows, which then need no shuffle.
+    stats = saved(stats.select("_part", *group_cols, "_first", "_offset"), "offsets")
+    out = ranged.join(stats, ["_part", *group_cols])
     return out.withColumn(name, F.col("_mono") - F.col("_first") + F.col("_offset")).drop(
         "_mono", "_part", "_first", "_offset"
     )

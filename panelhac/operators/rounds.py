@@ -55,7 +55,8 @@ def split_by_size(df: DataFrame, group_cols, max_points: int):
     """
     df = saved(df, "rows")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    large_keys = sizes.where(F.col("_n") > max_points).select(*group_cols)
+    # As a small file the keys are sent to all rows, which then need no shuffle.
+    large_keys = saved(sizes.where(F.col("_n") > max_points).select(*group_cols), "large")
     if large_keys.isEmpty():
         return df, None
     return df.join(large_keys, list(group_cols), "left_anti"), df.join(large_keys, list(group_cols), "left_semi")
@@ -181,9 +182,9 @@ def _tiled(active: DataFrame, G: list[str], dims: int, tile: int, shifted: bool)
             *groups, name, f"_{name}_n", F.when(F.col("_first") > 0, F.col("_low")).otherwise(float("-inf")).alias(f"_{name}_low"),
             F.when(F.col("_last") < F.col("_total") - 1, F.col("_high")).otherwise(float("inf")).alias(f"_{name}_high"),
         )
-        return ranked.drop("_r").join(edges, [*groups, name])
+        return ranked.drop("_r").join(F.broadcast(edges), [*groups, name])
 
-    rows = active.join(counted, G)
+    rows = active.join(F.broadcast(counted), G)
     rows = cut(rows, G, 1, F.col("_deep"), F.col("_m"), "slab")
     return cut(rows, [*G, "slab"], dims, F.lit(tile), F.col("_slab_n"), "tile").drop("_m", "_deep", "_slab_n", "_tile_n")
 
@@ -201,11 +202,11 @@ def _with_guests(tiled: DataFrame, G: list[str], tile: int) -> DataFrame:
     below = below.groupBy(*G, "_p").agg(F.sum("_j").alias("_below"))
     few = F.when(F.col("_below") <= tile // 4, F.pow(F.lit(2.0), F.col("_p") + 1)).otherwise(1.0)
     least = below.groupBy(*G).agg(F.max(few).alias("least"))
-    rows = tiled.join(least, G).withColumn("guest", F.lit(False))
+    rows = tiled.join(F.broadcast(least), G).withColumn("guest", F.lit(False))
     edges = ["slab", "tile", *(f"_{n}_{e}" for n in ("slab", "tile") for e in ("low", "high"))]
     places = rows.select(*G, *edges).distinct()
     small = rows.where(F.col("size") < F.col("least")).drop(*edges[2:]).withColumnsRenamed({"slab": "_slab", "tile": "_tile"})
-    guests = small.join(places, G).where("slab <> _slab or tile <> _tile").drop("_slab", "_tile").withColumn("guest", F.lit(True))
+    guests = small.join(F.broadcast(places), G).where("slab <> _slab or tile <> _tile").drop("_slab", "_tile").withColumn("guest", F.lit(True))
     return rows.unionByName(guests)
 
 
@@ -473,7 +474,7 @@ def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vec
     G = list(group_cols)
     ship_package(large.sparkSession)
     pts = large.withColumn("x", _vector(features, vector_col))
-    pts = saved(positions(pts, list(order_cols), G, name="_leaf"), "points")
+    pts = positions(pts, list(order_cols), G, name="_leaf")
     active = start = saved(_places(pts, G), "clusters")
     few = vector_col is None and len(features) <= 3
     dims = 1 if vector_col is None and len(features) == 1 else 2
@@ -494,7 +495,7 @@ def cluster_large_groups(large: DataFrame, group_cols, order_cols, features, vec
     deep = labels.where("label is null").select(*G).distinct()
     labels = labels.where("label is not null")
     for step in reversed(steps):
-        labels = labels.unionByName(step.join(labels.withColumnRenamed("leaf", "into"), [*G, "into"]).drop("into"))
+        labels = saved(labels.unionByName(step.join(labels.withColumnRenamed("leaf", "into"), [*G, "into"]).drop("into")), "labels")
     found = start.select(*G, "leaf", "x").join(labels.where("label >= 0"), [*G, "leaf"]).drop("leaf")
     out = pts.join(found, [*G, "x"])
     keep = list(keep_cols) if keep_cols is not None else [c for c in large.columns]
