@@ -31,8 +31,8 @@ from ..session import saved, ship_package
 from . import trees
 from .agglomerate import agglomerate, cut_roots, leaf_labels
 
-#: Points of a group that one task clusters: with up to three features, and with more.
-DEFAULT_MAX_GROUP_POINTS, MANY_FEATURES_POINTS = 250_000, 20_000
+#: Points of a group that one task clusters: with up to three features, where it then needs about 800 MB, and with more.
+DEFAULT_MAX_GROUP_POINTS, MANY_FEATURES_POINTS = 1_250_000, 20_000
 
 MERGE_FIELDS = [
     T.StructField("node_id", T.LongType(), False),
